@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import insights, summary
 from aerolake.plans.common import landing, silver_readings
+from aerolake.plans.enrich import LATEST_READINGS_SQL, SILVER_READINGS_SQL
 
 
 def _latest(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -100,3 +101,97 @@ def dataset_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 def series_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Row count and time range of each (location, pollutant) series."""
     return insights.series_profile(silver_readings(spark, landing_dir))
+
+
+# Reference SQL (DuckDB) for the jobs with a fixed answer; the comparison jobs
+# use the newest reading as ``as_of`` and every location name, as the jobs do.
+
+OZONE_AQI_CASE_SQL = """
+CASE WHEN {c} IS NULL THEN NULL WHEN isnan({c}) THEN {c}
+     ELSE printf('%.1f', CASE WHEN {c} <= 108 THEN (50.0/108.0) * {c}
+          WHEN {c} <= 140 THEN 51 + (49.0/32.0) * ({c} - 108)
+          WHEN {c} <= 170 THEN 101 + (49.0/30.0) * ({c} - 140)
+          WHEN {c} <= 210 THEN 151 + (49.0/40.0) * ({c} - 170)
+          WHEN {c} <= 400 THEN 201 + (99.0/190.0) * ({c} - 210)
+          ELSE 300 END)::DOUBLE END
+"""
+OZONE_CATEGORY_CASE_SQL = """
+CASE WHEN {c} IS NULL THEN NULL WHEN {c} <= 108 THEN 'Good' WHEN {c} <= 140 THEN 'Moderate'
+     WHEN {c} <= 170 THEN 'Unhealthy for Sensitive Groups' WHEN {c} <= 210 THEN 'Unhealthy'
+     WHEN {c} <= 400 THEN 'Very Unhealthy' ELSE 'Hazardous' END
+"""
+HEALTH_MESSAGE_CASE_SQL = """
+CASE {k} WHEN 'Good' THEN 'Air quality is satisfactory. No health concerns.'
+     WHEN 'Moderate' THEN 'Acceptable for most. Unusually sensitive people should consider limiting prolonged outdoor exertion.'
+     WHEN 'Unhealthy for Sensitive Groups' THEN 'Sensitive groups may experience health effects.'
+     WHEN 'Unhealthy' THEN 'Everyone may begin to experience health effects.'
+     WHEN 'Very Unhealthy' THEN 'Health alert: everyone may experience serious health effects.'
+     WHEN 'Hazardous' THEN 'Health alert: everyone may experience serious health effects.' END
+"""
+
+OZONE_AQI_SQL = f"""
+WITH silver AS ({SILVER_READINGS_SQL})
+SELECT location_id, sensor_id, datetime_utc, value, {OZONE_AQI_CASE_SQL.format(c='value')} AS aqi,
+       {OZONE_CATEGORY_CASE_SQL.format(c='value')} AS category,
+       {HEALTH_MESSAGE_CASE_SQL.format(k=OZONE_CATEGORY_CASE_SQL.format(c='value'))} AS health_implications
+FROM silver WHERE parameter = 'o3' AND unit = 'µg/m³'
+"""
+
+LOCATION_STATISTICS_SQL = f"""
+WITH silver AS ({SILVER_READINGS_SQL})
+SELECT location_name, avg(value) AS avg_pollution, max(value) AS peak_pollution, min(value) AS min_pollution,
+       coalesce(stddev_samp(value), 0) AS variability
+FROM silver WHERE location_name IS NOT NULL GROUP BY location_name
+"""
+
+DATASET_PROFILE_SQL = f"""
+WITH silver AS ({SILVER_READINGS_SQL})
+SELECT count(*) AS n_rows, min(datetime_utc) AS first_utc, max(datetime_utc) AS last_utc FROM silver
+"""
+
+SERIES_PROFILE_SQL = f"""
+WITH silver AS ({SILVER_READINGS_SQL})
+SELECT location_id, parameter, count(*) AS n_rows, min(datetime_utc) AS first_utc, max(datetime_utc) AS last_utc
+FROM silver GROUP BY location_id, parameter
+"""
+
+COMPARE_LOCATIONS_SQL = f"""
+WITH silver AS ({SILVER_READINGS_SQL}),
+rows AS (
+  SELECT * FROM silver
+  WHERE location_name IN (SELECT name FROM locations)
+    AND datetime_utc >= (SELECT max(datetime_utc) FROM silver) - INTERVAL 24 HOUR
+),
+stats AS (
+  SELECT location_name AS location, avg(value) AS avg_pollution, max(value) AS peak, min(value) AS min,
+         coalesce(stddev_samp(value), 0) AS variability
+  FROM rows GROUP BY location_name
+)
+SELECT location, avg_pollution, peak, min, variability,
+       {OZONE_CATEGORY_CASE_SQL.format(c='avg_pollution')} AS aqi_category,
+       CAST(row_number() OVER (ORDER BY avg_pollution DESC, location ASC) AS INTEGER) AS rank
+FROM stats
+"""
+
+COMPARISON_EXTREMES_SQL = f"""
+WITH c AS ({COMPARE_LOCATIONS_SQL})
+SELECT 24 AS period_hours, count(*) AS locations_compared, arg_max(location, rank) AS cleanest,
+       arg_min(location, rank) AS most_polluted
+FROM c HAVING count(*) > 0
+"""
+
+CURRENT_CONDITIONS_ALL_SQL = f"""
+WITH latest AS ({{latest}}),
+pick AS (
+  SELECT location_id, arg_max(latest, (datetime_utc, -sensor_id)) AS r
+  FROM latest WHERE location_id IS NOT NULL GROUP BY location_id
+)
+SELECT location_id, r.location_name AS location, r.city, r.country_code AS country,
+       strftime(r.datetime_local, '%Y-%m-%d %H:%M:%S') AS timestamp, r.parameter AS pollutant,
+       r.value AS concentration, r.unit,
+       {OZONE_AQI_CASE_SQL.format(c='r.value')} AS aqi,
+       {OZONE_CATEGORY_CASE_SQL.format(c='r.value')} AS category,
+       {HEALTH_MESSAGE_CASE_SQL.format(k=OZONE_CATEGORY_CASE_SQL.format(c='r.value'))} AS health_implications,
+       {{'lat': r.latitude, 'lon': r.longitude}} AS coordinates
+FROM pick
+""".replace("{latest}", LATEST_READINGS_SQL)
