@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import evaluation
-from aerolake.plans.features import stored_training_set
+from aerolake.plans.features import TRAINING_SET_SQL, stored_training_set
 
 
 def split_frame(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -48,3 +48,40 @@ def error_by_range(spark: SparkSession, landing_dir: str, warehouse: str | None
 
 def prediction_tail(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     return evaluation.prediction_tail(split_frame(spark, landing_dir, warehouse))
+
+
+# Reference SQL (DuckDB) for the split and the stand-in diagnostics.
+TEMPORAL_SPLIT_BASE_SQL = f"""
+SELECT *, CASE WHEN position <= floor(n * 0.7::DOUBLE) THEN 'train'
+               WHEN position <= floor(n * 0.7::DOUBLE) + floor(n * 0.15::DOUBLE) THEN 'val' ELSE 'test' END AS split
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY location_id, parameter
+                                        ORDER BY datetime_utc, sensor_id, value) AS INTEGER) AS position,
+             count(*) OVER (PARTITION BY location_id, parameter) AS n
+      FROM ({TRAINING_SET_SQL}))
+"""
+TEMPORAL_SPLIT_SQL = f"""
+SELECT location_id, parameter, position, sensor_id, datetime_utc, split FROM ({TEMPORAL_SPLIT_BASE_SQL})
+"""
+SPLIT_PROFILE_SQL = f"""
+SELECT location_id, parameter, split, count(*) AS n_rows, min(datetime_utc) AS first_utc,
+       max(datetime_utc) AS last_utc
+FROM ({TEMPORAL_SPLIT_BASE_SQL}) GROUP BY location_id, parameter, split
+"""
+FORECAST_METRICS_SQL = f"""
+WITH t AS (SELECT location_id, parameter, target_max_next_24h AS actual, rolling_max_24h AS predicted
+           FROM ({TEMPORAL_SPLIT_BASE_SQL}) WHERE split = 'test'),
+m AS (SELECT *, avg(actual) OVER (PARTITION BY location_id, parameter) AS mean_actual FROM t)
+SELECT location_id, parameter, count(*) AS n_test, avg(abs(actual - predicted)) AS test_mae,
+       sqrt(avg((actual - predicted) * (actual - predicted))) AS test_rmse,
+       CASE WHEN sum((actual - mean_actual) * (actual - mean_actual)) = 0
+            THEN CASE WHEN sum((actual - predicted) * (actual - predicted)) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((actual - predicted) * (actual - predicted))
+                     / sum((actual - mean_actual) * (actual - mean_actual)) END AS test_r2,
+       100 * avg(CASE WHEN actual <> 0 THEN abs(actual - predicted) / abs(actual) END) AS test_mape,
+       count(*) FILTER (WHERE actual = 0) AS zero_actuals
+FROM m GROUP BY location_id, parameter
+"""
+PREDICTION_TAIL_SQL = f"""
+SELECT location_id, parameter, position, datetime_utc, target_max_next_24h AS actual, rolling_max_24h AS predicted
+FROM ({TEMPORAL_SPLIT_BASE_SQL}) WHERE split = 'test' AND position > n - 500
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import features
 from aerolake.plans.common import lakehouse, silver_readings
+from aerolake.plans.enrich import SILVER_READINGS_SQL
 
 TRAINING_TABLE = ("silver", "training_set")
 
@@ -83,3 +84,76 @@ def training_set_reference_mode(spark: SparkSession, landing_dir: str, location_
 
 def feature_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
     return features.feature_preview(training_frame(spark, landing_dir))
+
+
+# Reference SQL (DuckDB) stating what the feature jobs return.
+SERIES_WINDOW_SQL = ("PARTITION BY location_id, parameter ORDER BY datetime_utc, sensor_id, value")
+
+CALENDAR_PARTS_SQL = """
+year({t}) AS year, month({t}) AS month, day({t}) AS day, hour({t}) AS hour, dayofweek({t}) + 1 AS day_of_week,
+week({t}) AS week_of_year,
+CASE WHEN dayofweek({t}) + 1 IN (1, 7) THEN 1 ELSE 0 END AS is_weekend,
+CASE WHEN hour({t}) IN (7, 8, 9, 17, 18, 19) THEN 1 ELSE 0 END AS is_rush_hour,
+CASE WHEN month({t}) IN (12, 1, 2) THEN 1 WHEN month({t}) IN (3, 4, 5) THEN 2 WHEN month({t}) IN (6, 7, 8) THEN 3
+     ELSE 4 END AS season
+"""
+CYCLIC_SQL = """
+sin(2 * pi() * {h} / 24) AS hour_sin, cos(2 * pi() * {h} / 24) AS hour_cos,
+sin(2 * pi() * {m} / 12) AS month_sin, cos(2 * pi() * {m} / 12) AS month_cos,
+sin(2 * pi() * {d} / 7) AS day_of_week_sin, cos(2 * pi() * {d} / 7) AS day_of_week_cos
+"""
+LAGS_SQL = ", ".join(f"lag(value, {k}) OVER w AS {name}" for name, k in [
+    ("lag_1h", 1), ("lag_2h", 2), ("lag_3h", 3), ("lag_6h", 6), ("lag_12h", 12), ("lag_24h", 24),
+    ("lag_1d_same_hour", 24), ("lag_7d_same_hour", 168)])
+ROLLING_SQL = ", ".join(
+    f"{fn}(value) OVER (w ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW) AS {name}_{k}h"
+    for name, fn, ks in [("rolling_mean", "avg", (3, 6, 12, 24)), ("rolling_max", "max", (3, 12, 24)),
+                         ("rolling_min", "min", (3, 12)), ("rolling_std", "stddev_samp", (12, 24))]
+    for k in ks)
+RATES_SQL = ", ".join(
+    f"(value - lag(value, {k}) OVER w) / NULLIF(lag(value, {k}) OVER w, 0) AS rate_change_{k}h" for k in (1, 3, 24))
+TARGET_SQL = "max(value) OVER (w ROWS BETWEEN 1 FOLLOWING AND 24 FOLLOWING) AS target_max_next_24h"
+SERIES_ROWS_SQL = f"SELECT * FROM ({SILVER_READINGS_SQL}) WHERE location_id IS NOT NULL AND datetime_utc IS NOT NULL"
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT sensor_id, datetime_utc, datetime_local, {CALENDAR_PARTS_SQL.format(t='datetime_local')}
+FROM ({SILVER_READINGS_SQL})
+"""
+CYCLIC_FEATURES_SQL = f"""
+SELECT sensor_id, datetime_utc, datetime_local,
+       {CYCLIC_SQL.format(h='hour(datetime_local)', m='month(datetime_local)', d='(dayofweek(datetime_local) + 1)')}
+FROM ({SILVER_READINGS_SQL})
+"""
+LAG_FEATURES_SQL = f"""
+SELECT location_id, parameter, sensor_id, datetime_utc, value, {LAGS_SQL}
+FROM ({SERIES_ROWS_SQL}) WINDOW w AS ({SERIES_WINDOW_SQL})
+"""
+ROLLING_FEATURES_SQL = f"""
+SELECT location_id, parameter, sensor_id, datetime_utc, value, {ROLLING_SQL}
+FROM ({SERIES_ROWS_SQL}) WINDOW w AS ({SERIES_WINDOW_SQL})
+"""
+RATE_OF_CHANGE_SQL = f"""
+SELECT location_id, parameter, sensor_id, datetime_utc, value, {RATES_SQL}
+FROM ({SERIES_ROWS_SQL}) WINDOW w AS ({SERIES_WINDOW_SQL})
+"""
+FORECAST_TARGET_SQL = f"""
+SELECT location_id, parameter, sensor_id, datetime_utc, value, {TARGET_SQL}
+FROM ({SERIES_ROWS_SQL}) WINDOW w AS ({SERIES_WINDOW_SQL})
+"""
+FEATURE_TABLE_SQL = f"""
+SELECT *, {CYCLIC_SQL.format(h='hour', m='month', d='day_of_week')}
+FROM (SELECT *, {CALENDAR_PARTS_SQL.format(t='datetime_local')}, {LAGS_SQL}, {ROLLING_SQL}, {RATES_SQL}, {TARGET_SQL}
+      FROM ({SERIES_ROWS_SQL}) WINDOW w AS ({SERIES_WINDOW_SQL}))
+"""
+_MODEL_COLUMNS = ", ".join(features.MODEL_FEATURES)
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in features.MODEL_FEATURES
+                         + [features.TARGET])
+TRAINING_SET_SQL = f"""
+SELECT location_id, parameter, sensor_id, datetime_utc, datetime_local, {_MODEL_COLUMNS}, target_max_next_24h
+FROM ({FEATURE_TABLE_SQL}) WHERE {_COMPLETE}
+"""
+FEATURE_PREVIEW_SQL = f"""
+SELECT location_id, parameter, datetime_local, value, hour(datetime_local) AS hour,
+       dayofweek(datetime_local) + 1 AS day_of_week, lag_1h, lag_24h, rolling_mean_24h, target_max_next_24h
+FROM ({TRAINING_SET_SQL}) ORDER BY location_id, parameter, datetime_utc, sensor_id, value LIMIT 10
+"""

@@ -56,7 +56,7 @@ def _sort_key(row: tuple) -> str:
     parts = []
     for x in row:
         if x and x[0] == "~f":
-            parts.append(("~f", f"{x[1]:.6g}"))
+            parts.append(("~f", f"{x[1]:.12g}"))
         else:
             parts.append((x[0], str(x[1:])))
     return repr(parts)
