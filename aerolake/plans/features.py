@@ -140,17 +140,18 @@ FORECAST_TARGET_SQL = f"""
 SELECT location_id, parameter, sensor_id, datetime_utc, value, {TARGET_SQL}
 FROM ({SERIES_ROWS_SQL}) WINDOW w AS ({SERIES_WINDOW_SQL})
 """
-FEATURE_TABLE_SQL = f"""
+FEATURES_WITH_TARGET_SQL = f"""
 SELECT *, {CYCLIC_SQL.format(h='hour', m='month', d='day_of_week')}
 FROM (SELECT *, {CALENDAR_PARTS_SQL.format(t='datetime_local')}, {LAGS_SQL}, {ROLLING_SQL}, {RATES_SQL}, {TARGET_SQL}
       FROM ({SERIES_ROWS_SQL}) WINDOW w AS ({SERIES_WINDOW_SQL}))
 """
+FEATURE_TABLE_SQL = f"SELECT {', '.join(features.FEATURE_TABLE_COLUMNS)} FROM ({FEATURES_WITH_TARGET_SQL})"
 _MODEL_COLUMNS = ", ".join(features.MODEL_FEATURES)
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in features.MODEL_FEATURES
                          + [features.TARGET])
 TRAINING_SET_SQL = f"""
 SELECT location_id, parameter, sensor_id, datetime_utc, datetime_local, {_MODEL_COLUMNS}, target_max_next_24h
-FROM ({FEATURE_TABLE_SQL}) WHERE {_COMPLETE}
+FROM ({FEATURES_WITH_TARGET_SQL}) WHERE {_COMPLETE}
 """
 FEATURE_PREVIEW_SQL = f"""
 SELECT location_id, parameter, datetime_local, value, hour(datetime_local) AS hour,
