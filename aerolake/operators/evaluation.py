@@ -6,10 +6,11 @@ plan; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.features import MODEL_FEATURES, ORDER_COLUMNS, SERIES_KEYS, TARGET
+from aerolake.operators.features import MODEL_FEATURES, SERIES_KEYS, TARGET, series_order
+from aerolake.operators.segments import POS, SERIES_ROWS, series_positions
 
 TRAIN_SHARE = 0.7
 VAL_SHARE = 0.15
@@ -26,13 +27,12 @@ def temporal_split(training: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 
     With ``a = floor(n * 0.7)`` and ``b = floor(n * 0.15)`` in double
     arithmetic, positions 1..a train, a+1..a+b validate and the rest test.
-    Both window expressions share one partitioning, so one shuffle suffices.
+    Positions come from per-day numbering plus day offsets, so a long series
+    is never sorted in a single task.
     """
-    order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in ORDER_COLUMNS])
-    whole = Window.partitionBy(*keys)
-    pos = F.row_number().over(order)
-    n = F.count(F.lit(1)).over(whole)
-    with_pos = training.select("*", pos.cast("int").alias("position"), n.alias("series_rows"))
+    positioned = series_positions(training, list(keys), series_order())
+    with_pos = (positioned.withColumn("position", F.col(POS).cast("int"))
+                .withColumn("series_rows", F.col(SERIES_ROWS)).drop(POS, SERIES_ROWS))
     a = F.floor(F.col("series_rows").cast("double") * F.lit(TRAIN_SHARE))
     b = F.floor(F.col("series_rows").cast("double") * F.lit(VAL_SHARE))
     split = (F.when(F.col("position") <= a, F.lit("train"))

@@ -6,7 +6,10 @@ location with pollutants mixed, as originally built), ordered by
 frames count rows, not hours: gaps in time stretch every lag and frame.
 
 All lags, rolling frames and the target share one window specification, so
-Spark plans a single shuffle and a single sort for the whole feature table.
+one sort serves the whole feature table. By default the window runs over
+blocks of a series with borrowed neighbour rows (see
+:mod:`aerolake.operators.segments`), so no task ever holds more than one block
+of a long series; ``block_rows=None`` runs one window per whole series instead.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.time import calendar_parts, cyclic
+from aerolake.operators.segments import BLOCK, DEFAULT_BLOCK_ROWS, OWN, POS, SERIES_ROWS, block_window, halo_blocks
+from aerolake.operators.segments import series_positions
 from aerolake.schemas import SILVER_COLUMNS
 
 SERIES_KEYS = ("location_id", "parameter")
@@ -41,8 +46,27 @@ MODEL_FEATURES = (["value"] + CYCLIC_COLUMNS + ["is_weekend", "is_rush_hour", "s
 _AGGS = {"avg": F.avg, "max": F.max, "min": F.min, "stddev_samp": F.stddev_samp}
 
 
+def series_order() -> list[Column]:
+    return [F.col(c).asc() for c in ORDER_COLUMNS]
+
+
 def series_window(keys=SERIES_KEYS):
-    return Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in ORDER_COLUMNS])
+    return Window.partitionBy(*keys).orderBy(*series_order())
+
+
+# Row frames reach at most this far back (the weekly lag) and ahead (the target).
+MAX_HISTORY = max(LAGS.values())
+
+
+def windowed(rows: DataFrame, keys, make_cols, block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``rows`` plus the window columns ``make_cols(window)`` computed over each series in order."""
+    keys = list(keys)
+    if block_rows is None:
+        return rows.select("*", *make_cols(series_window(keys)))
+    positioned = series_positions(rows, keys, series_order())
+    blocks = halo_blocks(positioned, MAX_HISTORY, HORIZON, block_rows)
+    out = blocks.select("*", *make_cols(block_window(keys))).where(F.col(OWN))
+    return out.drop(POS, SERIES_ROWS, BLOCK, OWN)
 
 
 def series_rows(silver: DataFrame) -> DataFrame:
@@ -98,39 +122,42 @@ def cyclic_features(silver: DataFrame, time_col: str = "datetime_local") -> Data
                          *cyclic_columns(F.hour(ts), F.month(ts), F.dayofweek(ts)))
 
 
-def _series_select(silver: DataFrame, cols: list[Column], keys=SERIES_KEYS) -> DataFrame:
-    return series_rows(silver).select(*keys, "sensor_id", "datetime_utc", "value", *cols)
+def _series_select(silver: DataFrame, make_cols, keys=SERIES_KEYS, block_rows=DEFAULT_BLOCK_ROWS) -> DataFrame:
+    base = series_rows(silver).select(*keys, "sensor_id", "datetime_utc", "value")
+    return windowed(base, keys, make_cols, block_rows)
 
 
-def lag_features(silver: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    return _series_select(silver, lag_columns(series_window(keys)), keys)
+def lag_features(silver: DataFrame, keys=SERIES_KEYS, block_rows=DEFAULT_BLOCK_ROWS) -> DataFrame:
+    return _series_select(silver, lag_columns, keys, block_rows)
 
 
-def rolling_features(silver: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    return _series_select(silver, rolling_columns(series_window(keys)), keys)
+def rolling_features(silver: DataFrame, keys=SERIES_KEYS, block_rows=DEFAULT_BLOCK_ROWS) -> DataFrame:
+    return _series_select(silver, rolling_columns, keys, block_rows)
 
 
-def rate_of_change(silver: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    return _series_select(silver, rate_columns(series_window(keys)), keys)
+def rate_of_change(silver: DataFrame, keys=SERIES_KEYS, block_rows=DEFAULT_BLOCK_ROWS) -> DataFrame:
+    return _series_select(silver, rate_columns, keys, block_rows)
 
 
-def forecast_target(silver: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    return _series_select(silver, [target_column(series_window(keys))], keys)
+def forecast_target(silver: DataFrame, keys=SERIES_KEYS, block_rows=DEFAULT_BLOCK_ROWS) -> DataFrame:
+    return _series_select(silver, lambda w: [target_column(w)], keys, block_rows)
 
 
-def feature_table(silver: DataFrame, keys=SERIES_KEYS, with_target: bool = False) -> DataFrame:
+def feature_table(silver: DataFrame, keys=SERIES_KEYS, with_target: bool = False,
+                  block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every series row with its calendar, lag, rolling, change and cyclic features.
 
     ``datetime_local`` supplies the calendar: silver built in ``wall`` mode
     gives the site's wall clock, silver built in ``instant`` mode the UTC clock.
     """
-    w = series_window(keys)
     ts = F.col("datetime_local")
     base = series_rows(silver).select(*SILVER_COLUMNS, *calendar_columns(ts))
-    cols = [*lag_columns(w), *rolling_columns(w), *rate_columns(w)]
-    if with_target:
-        cols.append(target_column(w))
-    out = base.select("*", *cols)
+
+    def make_cols(w):
+        cols = [*lag_columns(w), *rolling_columns(w), *rate_columns(w)]
+        return cols + [target_column(w)] if with_target else cols
+
+    out = windowed(base, keys, make_cols, block_rows)
     out = out.select("*", *cyclic_columns(F.col("hour"), F.col("month"), F.col("day_of_week")))
     ordered = FEATURE_TABLE_COLUMNS + ([TARGET] if with_target else [])
     return out.select(*ordered)
@@ -143,13 +170,14 @@ def _usable(c: str, dtype: str) -> Column:
     return col.isNotNull()
 
 
-def training_set(silver: DataFrame, keys=SERIES_KEYS, require_all_columns: bool = False) -> DataFrame:
+def training_set(silver: DataFrame, keys=SERIES_KEYS, require_all_columns: bool = False,
+                 block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The model input: the 32 features and the next-24-row maximum of every complete row.
 
     Rows whose features or target are NULL or NaN are dropped; with
     ``require_all_columns`` every column counts, metadata included.
     """
-    table = feature_table(silver, keys, with_target=True)
+    table = feature_table(silver, keys, with_target=True, block_rows=block_rows)
     types = dict(table.dtypes)
     required = list(table.columns) if require_all_columns else MODEL_FEATURES + [TARGET]
     cond = None

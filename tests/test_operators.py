@@ -171,3 +171,21 @@ def test_current_conditions_selectors(spark):
 
 def test_silver_columns_constant():
     assert len(SILVER_COLUMNS) == 16
+
+
+def test_block_windows_equal_whole_series_windows(spark, sf0001):
+    from aerolake.plans.common import silver_readings
+
+    silver = silver_readings(spark, sf0001)
+    blocked = features.feature_table(silver, with_target=True, block_rows=170)
+    whole = features.feature_table(silver, with_target=True, block_rows=None)
+    assert blocked.count() == whole.count()
+    assert blocked.exceptAll(whole).count() == 0
+
+
+def test_block_windows_on_a_long_made_up_series(spark):
+    values = [((i * 37) % 101) / 3.0 for i in range(2000)]
+    silver = silver_rows(spark, values)
+    blocked = features.feature_table(silver, with_target=True, block_rows=180)
+    whole = features.feature_table(silver, with_target=True, block_rows=None)
+    assert blocked.exceptAll(whole).count() == 0 and blocked.count() == 2000
