@@ -52,7 +52,7 @@ def training_set(spark: SparkSession, landing_dir: str, warehouse: str | None =
     stored rows instead of re-running the feature windows.
     """
     house = lakehouse(spark, landing_dir, warehouse)
-    house.overwrite(training_frame(spark, landing_dir), *TRAINING_TABLE)
+    house.overwrite(training_frame(spark, landing_dir), *TRAINING_TABLE, staged=False)
     return house.read(*TRAINING_TABLE)
 
 

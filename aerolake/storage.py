@@ -13,6 +13,12 @@ before anything else reads the table, so a rerun never sees a half-written
 table and never loads a batch twice. Reading and overwriting the same files in
 one plan is impossible in Spark; staging also avoids that. There is one writer
 per table; the publish step is not atomic against concurrent readers.
+
+Two cases skip the staging copy: creating a table that does not exist yet (a
+stopped creation leaves no ``_SUCCESS`` marker, so the table still counts as
+absent and the next run creates it again), and rebuilding a derived table
+whose new rows do not read the table itself (``staged=False``; a rerun
+rebuilds it from its inputs).
 """
 
 from __future__ import annotations
@@ -32,6 +38,8 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog_prefix = catalog_prefix
+        # Tables known to have no unfinished publish, so their state need not be read again.
+        self._settled: set[tuple[str, str]] = set()
 
     # -- layout ---------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -100,9 +108,12 @@ class Lakehouse:
     # -- writes ---------------------------------------------------------------
     def recover(self, layer: str, name: str) -> None:
         """Finish a publish that was stopped after its staging copy was complete."""
+        if (layer, name) in self._settled:
+            return
         if self._get_state(layer, name) == "ready":
             self._publish(layer, name)
             self._set_state(layer, name, "done")
+        self._settled.add((layer, name))
 
     def _publish_plan(self, layer: str, name: str) -> tuple[list[str], bool]:
         path = f"{self._staging(layer, name)}_plan"
@@ -132,9 +143,23 @@ class Lakehouse:
          .coalesce(1).write.mode("overwrite").json(f"{self._staging(layer, name)}_plan"))
         self._set_state(layer, name, "ready")
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> None:
-        """Replace the whole table with ``df``."""
-        self.recover(layer, name)
+    def _write_direct(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None) -> None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(layer, name))
+        self._register(layer, name)
+
+    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
+                  staged: bool = True) -> None:
+        """Replace the whole table with ``df``.
+
+        ``staged=False`` writes straight to the table; use it only when ``df``
+        does not read the table and can be rebuilt by rerunning the job.
+        """
+        if not self.exists(layer, name) or not staged:
+            self._write_direct(df, layer, name, partition_by)
+            return
         self._stage(df, layer, name, partition_by, dynamic=False)
         self._publish(layer, name)
         self._set_state(layer, name, "done")
@@ -146,15 +171,16 @@ class Lakehouse:
         self._publish(layer, name)
         self._set_state(layer, name, "done")
 
-    def overwrite_keeping_columns(self, df: DataFrame, layer: str, name: str) -> None:
-        """Full refresh with additive schema change.
+    def overwrite_keeping_columns(self, df: DataFrame, layer: str, name: str, staged: bool = False) -> None:
+        """Full refresh of a derived table with additive schema change.
 
         Columns of the current table that the new rows lack are kept, as NULL,
-        after the new columns.
+        after the new columns. Only the old schema is read, so by default the
+        new rows are written straight to the table.
         """
         if self.exists(layer, name):
             old_schema = self.read(layer, name).schema
             missing = [f for f in old_schema.fields if f.name not in df.columns]
             if missing:
                 df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
-        self.overwrite(df, layer, name)
+        self.overwrite(df, layer, name, staged=staged)
