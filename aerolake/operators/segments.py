@@ -32,26 +32,36 @@ OWN = "_own"
 DEFAULT_BLOCK_ROWS = 500_000
 
 
+def _plain_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """NULL-free stand-ins for the series keys: a NULL flag and a defaulted value per key.
+
+    Plain equality on these equals NULL-safe equality on the keys, so the
+    numbering window and the offset join can share one hash partitioning.
+    """
+    types = dict(df.dtypes)
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        default = F.lit("") if types[k] == "string" else F.lit(0).cast(types[k])
+        cols += [F.col(k).isNull().alias(f"_kz{i}"), F.coalesce(F.col(k), default).alias(f"_kv{i}")]
+        names += [f"_kz{i}", f"_kv{i}"]
+    return df.select("*", *cols), names
+
+
 def series_positions(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Add ``_pos`` (1-based position in the series) and ``_series_rows`` without a per-series sort."""
-    day = F.unix_date(F.to_date(F.col("datetime_utc")))
-    dated = rows.withColumn("_day", day)
-    counts = dated.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    offsets = counts.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_day").alias("_k_day"),
-        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias(SERIES_ROWS))
-    local = F.row_number().over(Window.partitionBy(*keys, "_day").orderBy(*order))
-    numbered = dated.withColumn("_local", local)
-    cond = None
-    for k in keys:
-        part = numbered[k].eqNullSafe(offsets[f"_k_{k}"])
-        cond = part if cond is None else cond & part
-    cond = cond & (numbered["_day"] == offsets["_k_day"])
-    joined = numbered.join(offsets, cond)
+    plain, pkeys = _plain_keys(rows.withColumn("_day", F.unix_date(F.to_date(F.col("datetime_utc")))), keys)
+    by_day = Window.partitionBy(*pkeys, "_day")
+    numbered = plain.select("*", F.row_number().over(by_day.orderBy(*order)).alias("_local"))
+    # Counts per series-day are a partial aggregate over narrow rows: a small shuffle.
+    days = plain.groupBy(*pkeys, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*pkeys).orderBy("_day")
+    offsets = days.select(
+        *pkeys, "_day",
+        F.coalesce(F.sum("_n").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+        F.sum("_n").over(Window.partitionBy(*pkeys)).alias(SERIES_ROWS))
+    joined = numbered.join(offsets, [*pkeys, "_day"])
     return (joined.withColumn(POS, F.col("_start") + F.col("_local"))
-            .drop("_day", "_local", "_start", "_k_day", *[f"_k_{k}" for k in keys]))
+            .drop("_day", "_local", "_start", *pkeys))
 
 
 def halo_blocks(positioned: DataFrame, history: int, horizon: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
