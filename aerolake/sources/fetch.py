@@ -27,11 +27,13 @@ import datetime as dt
 import json
 import os
 import random
+import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,6 +170,8 @@ def paged_scan(requests: DataFrame, transport_factory: Callable[[dict], Callable
 
     if partitions:
         requests = requests.repartition(partitions, "request_id")
+    # Ship this module's code with the task, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return requests.mapInPandas(run, LANDED_SCHEMA)
 
 
