@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import evaluation
+from aerolake.operators.features import MODEL_FEATURES
 from aerolake.plans.features import TRAINING_SET_SQL, stored_training_set
 
 
@@ -85,3 +86,67 @@ PREDICTION_TAIL_SQL = f"""
 SELECT location_id, parameter, position, datetime_utc, target_max_next_24h AS actual, rolling_max_24h AS predicted
 FROM ({TEMPORAL_SPLIT_BASE_SQL}) WHERE split = 'test' AND position > n - 500
 """
+
+_SPAN_SQL = "CASE WHEN hi_{f} = lo_{f} THEN 1.0 ELSE hi_{f} - lo_{f} END"
+_FIT_SQL = ", ".join(f"min({f}::DOUBLE) AS lo_{f}, max({f}::DOUBLE) AS hi_{f}" for f in MODEL_FEATURES)
+# Rows tied on (datetime_utc, sensor_id, value) but with different features can
+# take each other's positions, so this statement equals the job only up to
+# such ties; the other statements here are exact.
+MINMAX_SCALE_SQL = f"""
+WITH s AS ({TEMPORAL_SPLIT_BASE_SQL}), fit AS (SELECT {_FIT_SQL} FROM s WHERE split = 'train')
+SELECT location_id, parameter, position, split,
+       {", ".join(f"({f}::DOUBLE - lo_{f}) / {_SPAN_SQL.format(f=f)} AS {f}" for f in MODEL_FEATURES)},
+       target_max_next_24h
+FROM s CROSS JOIN fit
+"""
+SCALER_STATISTICS_SQL = f"""
+WITH s AS ({TEMPORAL_SPLIT_BASE_SQL}), fit AS (SELECT {_FIT_SQL} FROM s WHERE split = 'train')
+{" UNION ALL ".join(f"SELECT '{f}' AS feature, lo_{f} AS lo, hi_{f} AS hi, {_SPAN_SQL.format(f=f)} AS span FROM fit"
+                    for f in MODEL_FEATURES)}
+"""
+_TEST_SQL = f"""
+SELECT *, target_max_next_24h AS actual, rolling_max_24h AS predicted,
+       target_max_next_24h - rolling_max_24h AS residual
+FROM ({TEMPORAL_SPLIT_BASE_SQL}) WHERE split = 'test'
+"""
+RESIDUALS_SQL = f"""
+SELECT location_id, parameter, position, datetime_utc, actual, predicted, residual,
+       avg(residual) OVER (PARTITION BY location_id, parameter) AS mean_residual
+FROM ({_TEST_SQL})
+"""
+_BIN_SQL = """least(greatest(
+  CASE WHEN {x} < {lo} + ((floor(({x} - {lo}) / {w})::BIGINT + 1) - 1)::DOUBLE * {w}
+       THEN floor(({x} - {lo}) / {w})::BIGINT
+       WHEN {x} >= {lo} + (floor(({x} - {lo}) / {w})::BIGINT + 1)::DOUBLE * {w}
+       THEN floor(({x} - {lo}) / {w})::BIGINT + 2
+       ELSE floor(({x} - {lo}) / {w})::BIGINT + 1 END, 1), {n})"""
+RESIDUAL_HISTOGRAM_SQL = f"""
+WITH t AS ({_TEST_SQL}),
+r AS (SELECT location_id, parameter,
+             CASE WHEN min(residual) = max(residual) THEN min(residual) - 0.5 ELSE min(residual) END AS lo,
+             CASE WHEN min(residual) = max(residual) THEN max(residual) + 0.5 ELSE max(residual) END AS hi
+      FROM t GROUP BY ALL),
+g AS (SELECT *, (hi - lo) / 50.0 AS w FROM r),
+c AS (SELECT t.location_id, t.parameter, {_BIN_SQL.format(x='t.residual', lo='g.lo', w='g.w', n=50)} AS bin,
+             count(*) AS n
+      FROM t JOIN g ON t.location_id = g.location_id AND t.parameter IS NOT DISTINCT FROM g.parameter GROUP BY ALL),
+b AS (SELECT g.*, range AS bin FROM g, range(1, 51))
+SELECT b.location_id, b.parameter, CAST(b.bin AS INTEGER) AS bin, b.lo + (b.bin - 1)::DOUBLE * b.w AS bin_low,
+       b.lo + b.bin::DOUBLE * b.w AS bin_high, coalesce(c.n, 0) AS count
+FROM b LEFT JOIN c ON b.location_id = c.location_id AND b.parameter IS NOT DISTINCT FROM c.parameter AND b.bin = c.bin
+"""
+ERROR_BY_RANGE_SQL = f"""
+WITH t AS ({_TEST_SQL}),
+g AS (SELECT location_id, parameter, min(actual) AS lo, max(actual) AS hi, (max(actual) - min(actual)) / 9.0 AS step
+      FROM t GROUP BY ALL),
+c AS (SELECT t.location_id, t.parameter, {_BIN_SQL.format(x='t.actual', lo='g.lo', w='g.step', n=9)} AS bin,
+             count(*) AS n, avg(abs(t.actual - t.predicted)) AS mae
+      FROM t JOIN g ON t.location_id = g.location_id AND t.parameter IS NOT DISTINCT FROM g.parameter
+      WHERE t.actual < g.hi AND g.step > 0 GROUP BY ALL),
+b AS (SELECT g.*, range AS bin FROM g, range(1, 10))
+SELECT b.location_id, b.parameter, CAST(b.bin AS INTEGER) AS bin,
+       ((b.lo + (b.bin - 1)::DOUBLE * b.step) + CASE WHEN b.bin = 9 THEN b.hi ELSE b.lo + b.bin::DOUBLE * b.step END)
+       / 2.0 AS center,
+       coalesce(c.n, 0) AS n_rows, c.mae
+FROM b LEFT JOIN c ON b.location_id = c.location_id AND b.parameter IS NOT DISTINCT FROM c.parameter AND b.bin = c.bin
+"""
