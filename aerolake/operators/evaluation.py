@@ -28,9 +28,12 @@ def temporal_split(training: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     With ``a = floor(n * 0.7)`` and ``b = floor(n * 0.15)`` in double
     arithmetic, positions 1..a train, a+1..a+b validate and the rest test.
     Positions come from per-day numbering plus day offsets, so a long series
-    is never sorted in a single task.
+    is never sorted in a single task. Rows tied on the series order (repeated
+    readings) are ordered further by their features and target, so positions
+    are deterministic.
     """
-    positioned = series_positions(training, list(keys), series_order())
+    tie_break = [F.col(c).asc() for c in MODEL_FEATURES + [TARGET] if c != "value"]
+    positioned = series_positions(training, list(keys), series_order() + tie_break)
     with_pos = (positioned.withColumn("position", F.col(POS).cast("int"))
                 .withColumn("series_rows", F.col(SERIES_ROWS)).drop(POS, SERIES_ROWS))
     a = F.floor(F.col("series_rows").cast("double") * F.lit(TRAIN_SHARE))

@@ -52,11 +52,12 @@ def prediction_tail(spark: SparkSession, landing_dir: str, warehouse: str | None
 
 
 # Reference SQL (DuckDB) for the split and the stand-in diagnostics.
+_TIE_BREAK = ", ".join(c for c in MODEL_FEATURES + ["target_max_next_24h"] if c != "value")
 TEMPORAL_SPLIT_BASE_SQL = f"""
 SELECT *, CASE WHEN position <= floor(n * 0.7::DOUBLE) THEN 'train'
                WHEN position <= floor(n * 0.7::DOUBLE) + floor(n * 0.15::DOUBLE) THEN 'val' ELSE 'test' END AS split
 FROM (SELECT *, CAST(row_number() OVER (PARTITION BY location_id, parameter
-                                        ORDER BY datetime_utc, sensor_id, value) AS INTEGER) AS position,
+                                        ORDER BY datetime_utc, sensor_id, value, {_TIE_BREAK}) AS INTEGER) AS position,
              count(*) OVER (PARTITION BY location_id, parameter) AS n
       FROM ({TRAINING_SET_SQL}))
 """
@@ -89,9 +90,6 @@ FROM ({TEMPORAL_SPLIT_BASE_SQL}) WHERE split = 'test' AND position > n - 500
 
 _SPAN_SQL = "CASE WHEN hi_{f} = lo_{f} THEN 1.0 ELSE hi_{f} - lo_{f} END"
 _FIT_SQL = ", ".join(f"min({f}::DOUBLE) AS lo_{f}, max({f}::DOUBLE) AS hi_{f}" for f in MODEL_FEATURES)
-# Rows tied on (datetime_utc, sensor_id, value) but with different features can
-# take each other's positions, so this statement equals the job only up to
-# such ties; the other statements here are exact.
 MINMAX_SCALE_SQL = f"""
 WITH s AS ({TEMPORAL_SPLIT_BASE_SQL}), fit AS (SELECT {_FIT_SQL} FROM s WHERE split = 'train')
 SELECT location_id, parameter, position, split,
