@@ -6,11 +6,11 @@ plan; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.operators.features import MODEL_FEATURES, SERIES_KEYS, TARGET, series_order
-from aerolake.operators.segments import POS, SERIES_ROWS, series_positions
+from aerolake.operators.segments import DEFAULT_BLOCK_ROWS, POS, SERIES_ROWS, longest_series, series_positions
 
 TRAIN_SHARE = 0.7
 VAL_SHARE = 0.15
@@ -22,20 +22,26 @@ TAIL_ROWS = 500
 STAND_IN_PREDICTOR = "rolling_max_24h"
 
 
-def temporal_split(training: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+def temporal_split(training: DataFrame, keys=SERIES_KEYS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Position 1..n per series in time order, and its split.
 
     With ``a = floor(n * 0.7)`` and ``b = floor(n * 0.15)`` in double
     arithmetic, positions 1..a train, a+1..a+b validate and the rest test.
-    Positions come from per-day numbering plus day offsets, so a long series
-    is never sorted in a single task. Rows tied on the series order (repeated
+    A series longer than ``block_rows`` gets its positions from per-day
+    numbering plus day offsets, so it is never sorted in a single task. Rows tied on the series order (repeated
     readings) are ordered further by their features and target, so positions
     are deterministic.
     """
     tie_break = [F.col(c).asc() for c in MODEL_FEATURES + [TARGET] if c != "value"]
-    positioned = series_positions(training, list(keys), series_order() + tie_break)
-    with_pos = (positioned.withColumn("position", F.col(POS).cast("int"))
-                .withColumn("series_rows", F.col(SERIES_ROWS)).drop(POS, SERIES_ROWS))
+    order = series_order() + tie_break
+    if longest_series(training, list(keys)) <= block_rows:
+        whole = Window.partitionBy(*keys)
+        with_pos = training.select("*", F.row_number().over(whole.orderBy(*order)).cast("int").alias("position"),
+                                   F.count(F.lit(1)).over(whole).alias("series_rows"))
+    else:
+        positioned = series_positions(training, list(keys), order)
+        with_pos = (positioned.withColumn("position", F.col(POS).cast("int"))
+                    .withColumn("series_rows", F.col(SERIES_ROWS)).drop(POS, SERIES_ROWS))
     a = F.floor(F.col("series_rows").cast("double") * F.lit(TRAIN_SHARE))
     b = F.floor(F.col("series_rows").cast("double") * F.lit(VAL_SHARE))
     split = (F.when(F.col("position") <= a, F.lit("train"))

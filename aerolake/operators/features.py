@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.time import calendar_parts, cyclic
 from aerolake.operators.segments import BLOCK, DEFAULT_BLOCK_ROWS, OWN, POS, SERIES_ROWS, block_window, halo_blocks
-from aerolake.operators.segments import series_positions
+from aerolake.operators.segments import longest_series, series_positions
 from aerolake.schemas import SILVER_COLUMNS
 
 SERIES_KEYS = ("location_id", "parameter")
@@ -59,9 +59,14 @@ MAX_HISTORY = max(LAGS.values())
 
 
 def windowed(rows: DataFrame, keys, make_cols, block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``rows`` plus the window columns ``make_cols(window)`` computed over each series in order."""
+    """``rows`` plus the window columns ``make_cols(window)`` computed over each series in order.
+
+    When the longest series fits in one block (measured first, over the key
+    columns only), one window per series is the cheaper plan; otherwise the
+    series are cut into blocks.
+    """
     keys = list(keys)
-    if block_rows is None:
+    if block_rows is None or longest_series(rows, keys) <= block_rows:
         return rows.select("*", *make_cols(series_window(keys)))
     positioned = series_positions(rows, keys, series_order())
     blocks = halo_blocks(positioned, MAX_HISTORY, HORIZON, block_rows)

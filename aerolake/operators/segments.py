@@ -17,7 +17,8 @@ block borrows the few rows its frames reach into from its neighbours:
 
 With ``block_rows >= max(history, horizon)`` every frame of ``history`` rows
 back and ``horizon`` rows ahead is complete, so the results equal one window
-over the whole series.
+over the whole series. Callers first measure the longest series and use the
+plain per-series window when no series is longer than one block.
 """
 
 from __future__ import annotations
@@ -32,6 +33,12 @@ OWN = "_own"
 DEFAULT_BLOCK_ROWS = 500_000
 
 
+def longest_series(rows: DataFrame, keys: list[str]) -> int:
+    """Row count of the longest series (a partial aggregate over the key columns only)."""
+    top = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
 def _plain_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """NULL-free stand-ins for the series keys: a NULL flag and a defaulted value per key.
 

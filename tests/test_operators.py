@@ -189,3 +189,11 @@ def test_block_windows_on_a_long_made_up_series(spark):
     blocked = features.feature_table(silver, with_target=True, block_rows=180)
     whole = features.feature_table(silver, with_target=True, block_rows=None)
     assert blocked.exceptAll(whole).count() == 0 and blocked.count() == 2000
+
+
+def test_split_positions_by_day_equal_one_window(spark):
+    values = [((i * 13) % 29) + 1.0 for i in range(900)]
+    training = features.training_set(silver_rows(spark, values))
+    by_day = evaluation.temporal_split(training, block_rows=10).select("position", "datetime_utc", "split")
+    whole = evaluation.temporal_split(training).select("position", "datetime_utc", "split")
+    assert by_day.exceptAll(whole).count() == 0 and by_day.count() == whole.count()
