@@ -22,7 +22,8 @@ TAIL_ROWS = 500
 STAND_IN_PREDICTOR = "rolling_max_24h"
 
 
-def temporal_split(training: DataFrame, keys=SERIES_KEYS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def temporal_split(training: DataFrame, keys=SERIES_KEYS, block_rows: int = DEFAULT_BLOCK_ROWS,
+                   gap_rows: int = 0) -> DataFrame:
     """Position 1..n per series in time order, and its split.
 
     With ``a = floor(n * 0.7)`` and ``b = floor(n * 0.15)`` in double
@@ -47,7 +48,14 @@ def temporal_split(training: DataFrame, keys=SERIES_KEYS, block_rows: int = DEFA
     split = (F.when(F.col("position") <= a, F.lit("train"))
              .when(F.col("position") <= a + b, F.lit("val"))
              .otherwise(F.lit("test")))
-    return with_pos.withColumn("split", split)
+    out = with_pos.withColumn("split", split)
+    if gap_rows > 0:
+        # Targets of the last train and val rows look into the next split; an
+        # optional gap drops the first rows after each boundary.
+        pos, gap = F.col("position"), F.lit(int(gap_rows))
+        in_gap = ((pos > a) & (pos <= a + gap)) | ((pos > a + b) & (pos <= a + b + gap))
+        out = out.where(~in_gap)
+    return out
 
 
 def split_profile(split: DataFrame, keys=SERIES_KEYS) -> DataFrame:

@@ -149,7 +149,7 @@ def forecast_target(silver: DataFrame, keys=SERIES_KEYS, block_rows=DEFAULT_BLOC
 
 
 def feature_table(silver: DataFrame, keys=SERIES_KEYS, with_target: bool = False,
-                  block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int | None = DEFAULT_BLOCK_ROWS, full_horizon: bool = False) -> DataFrame:
     """Every series row with its calendar, lag, rolling, change and cyclic features.
 
     ``datetime_local`` supplies the calendar: silver built in ``wall`` mode
@@ -160,11 +160,15 @@ def feature_table(silver: DataFrame, keys=SERIES_KEYS, with_target: bool = False
 
     def make_cols(w):
         cols = [*lag_columns(w), *rolling_columns(w), *rate_columns(w)]
-        return cols + [target_column(w)] if with_target else cols
+        if with_target:
+            cols.append(target_column(w))
+        if full_horizon:
+            cols.append(F.count(F.lit(1)).over(w.rowsBetween(1, HORIZON)).alias("_ahead"))
+        return cols
 
     out = windowed(base, keys, make_cols, block_rows)
     out = out.select("*", *cyclic_columns(F.col("hour"), F.col("month"), F.col("day_of_week")))
-    ordered = FEATURE_TABLE_COLUMNS + ([TARGET] if with_target else [])
+    ordered = FEATURE_TABLE_COLUMNS + ([TARGET] if with_target else []) + (["_ahead"] if full_horizon else [])
     return out.select(*ordered)
 
 
@@ -176,13 +180,17 @@ def _usable(c: str, dtype: str) -> Column:
 
 
 def training_set(silver: DataFrame, keys=SERIES_KEYS, require_all_columns: bool = False,
-                 block_rows: int | None = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int | None = DEFAULT_BLOCK_ROWS, full_horizon: bool = False) -> DataFrame:
     """The model input: the 32 features and the next-24-row maximum of every complete row.
 
     Rows whose features or target are NULL or NaN are dropped; with
-    ``require_all_columns`` every column counts, metadata included.
+    ``require_all_columns`` every column counts, metadata included. With
+    ``full_horizon`` the rows near the end of a series whose target sees fewer
+    than 24 following rows are dropped too (off by default, as originally).
     """
-    table = feature_table(silver, keys, with_target=True, block_rows=block_rows)
+    table = feature_table(silver, keys, with_target=True, block_rows=block_rows, full_horizon=full_horizon)
+    if full_horizon:
+        table = table.where(F.col("_ahead") == F.lit(HORIZON)).drop("_ahead")
     types = dict(table.dtypes)
     required = list(table.columns) if require_all_columns else MODEL_FEATURES + [TARGET]
     cond = None

@@ -197,3 +197,36 @@ def test_split_positions_by_day_equal_one_window(spark):
     by_day = evaluation.temporal_split(training, block_rows=10).select("position", "datetime_utc", "split")
     whole = evaluation.temporal_split(training).select("position", "datetime_utc", "split")
     assert by_day.exceptAll(whole).count() == 0 and by_day.count() == whole.count()
+
+
+def test_full_horizon_and_gap_rows(spark):
+    values = [1 + (i % 7) for i in range(300)]
+    silver = silver_rows(spark, values)
+    assert features.training_set(silver).count() == 131
+    assert features.training_set(silver, full_horizon=True).count() == 131 - 23
+    training = features.training_set(silver)
+    gapped = evaluation.temporal_split(training, gap_rows=5)
+    counts = {r.split: r["count"] for r in gapped.groupBy("split").count().collect()}
+    assert counts == {"train": 91, "val": 14, "test": 16}
+
+
+def test_plans_stay_in_the_jvm(spark, sf0001):
+    from aerolake.plans import enrich, ingest, insights
+    from aerolake.plans import features as feature_jobs
+
+    jobs = [enrich.daily_summary, enrich.latest_readings, insights.ozone_aqi, insights.current_conditions_all,
+            feature_jobs.feature_table, ingest.parse_measurements, ingest.load_audit, ingest.parse_locations]
+    for job in jobs:
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert node not in plan, (job.__name__, node)
+
+
+def test_feature_window_needs_one_shuffle(spark, sf0001):
+    from aerolake.plans.common import silver_readings
+
+    table = features.feature_table(silver_readings(spark, sf0001), with_target=True)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    # Broadcast exchanges feed the metadata join; one hash exchange feeds all 38 window columns.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Window [") == 1
