@@ -171,7 +171,8 @@ class Lakehouse:
         self._publish(layer, name)
         self._set_state(layer, name, "done")
 
-    def overwrite_keeping_columns(self, df: DataFrame, layer: str, name: str, staged: bool = False) -> None:
+    def overwrite_keeping_columns(self, df: DataFrame, layer: str, name: str, staged: bool = False,
+                                  partition_by: list[str] | None = None) -> None:
         """Full refresh of a derived table with additive schema change.
 
         Columns of the current table that the new rows lack are kept, as NULL,
@@ -183,4 +184,4 @@ class Lakehouse:
             missing = [f for f in old_schema.fields if f.name not in df.columns]
             if missing:
                 df = df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
-        self.overwrite(df, layer, name, staged=staged)
+        self.overwrite(df, layer, name, partition_by=partition_by, staged=staged)
