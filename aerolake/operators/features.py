@@ -1,7 +1,7 @@
 """Time-series features of each series, and the forecaster's training set.
 
 A series is the readings of one ``(location_id, parameter)`` (or of one
-location with pollutants mixed, as originally built), ordered by
+location with pollutants mixed), ordered by
 ``datetime_utc``, then ``sensor_id``, then ``value`` (NaN last). Offsets and
 frames count rows, not hours: gaps in time stretch every lag and frame.
 
@@ -186,7 +186,7 @@ def training_set(silver: DataFrame, keys=SERIES_KEYS, require_all_columns: bool
     Rows whose features or target are NULL or NaN are dropped; with
     ``require_all_columns`` every column counts, metadata included. With
     ``full_horizon`` the rows near the end of a series whose target sees fewer
-    than 24 following rows are dropped too (off by default, as originally).
+    than 24 following rows are dropped too (off by default).
     """
     table = feature_table(silver, keys, with_target=True, block_rows=block_rows, full_horizon=full_horizon)
     if full_horizon:

@@ -65,7 +65,7 @@ def stored_training_set(spark: SparkSession, landing_dir: str, warehouse: str |
 
 
 def training_set_reference_mode(spark: SparkSession, landing_dir: str, location_name: str | None = None) -> DataFrame:
-    """The training set as originally built: one location, pollutants mixed, instant-mode time,
+    """The single-site training set: one location, pollutants mixed in one series, instant-mode time,
     every column required non-NULL.
 
     Without a name, the location with the most readings is used (ties by name).
