@@ -15,39 +15,48 @@ def split_frame(spark: SparkSession, landing_dir: str, warehouse: str | None = N
 
 
 def temporal_split(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Position and train/val/test split of every training row."""
     return split_frame(spark, landing_dir, warehouse).select(
         "location_id", "parameter", "position", "sensor_id", "datetime_utc", "split")
 
 
 def split_profile(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Row count and time range of each split of each series."""
     return evaluation.split_profile(split_frame(spark, landing_dir, warehouse))
 
 
 def minmax_scale(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The 32 features scaled by their train-split range."""
     return evaluation.minmax_scale(split_frame(spark, landing_dir, warehouse))
 
 
 def scaler_statistics(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each feature's train-split minimum, maximum and span."""
     return evaluation.scaler_statistics(evaluation.scaler_fit(split_frame(spark, landing_dir, warehouse)))
 
 
 def forecast_metrics(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Test-split MAE, RMSE, R² and MAPE per series of the trailing-maximum stand-in predictor."""
     return evaluation.forecast_metrics(split_frame(spark, landing_dir, warehouse))
 
 
 def residuals(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Actual, predicted and residual of every test row, with the series' mean residual."""
     return evaluation.residuals(split_frame(spark, landing_dir, warehouse))
 
 
 def residual_histogram(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """A 50-bin histogram of each series' test residuals."""
     return evaluation.residual_histogram(split_frame(spark, landing_dir, warehouse))
 
 
 def error_by_range(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Mean absolute error in nine equal bins of the actual value, per series."""
     return evaluation.error_by_range(split_frame(spark, landing_dir, warehouse))
 
 
 def prediction_tail(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The last 500 test actuals and predictions of each series."""
     return evaluation.prediction_tail(split_frame(spark, landing_dir, warehouse))
 
 

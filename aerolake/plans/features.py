@@ -13,30 +13,37 @@ TRAINING_TABLE = ("silver", "training_set")
 
 
 def calendar_features(spark: SparkSession, landing_dir: str, local_time: str = "wall") -> DataFrame:
+    """Calendar parts and day-type flags of every silver reading's local time."""
     return features.calendar_features(silver_readings(spark, landing_dir, local_time))
 
 
 def cyclic_features(spark: SparkSession, landing_dir: str, local_time: str = "wall") -> DataFrame:
+    """Sine and cosine encodings of hour, month and day of week of every silver reading."""
     return features.cyclic_features(silver_readings(spark, landing_dir, local_time))
 
 
 def lag_features(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Values 1, 2, 3, 6, 12, 24 and 168 rows earlier in each series."""
     return features.lag_features(silver_readings(spark, landing_dir))
 
 
 def rolling_features(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trailing means, maxima, minima and sample deviations over the last k rows of each series."""
     return features.rolling_features(silver_readings(spark, landing_dir))
 
 
 def rate_of_change(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Relative change against the value 1, 3 and 24 rows earlier (NULL against a zero)."""
     return features.rate_of_change(silver_readings(spark, landing_dir))
 
 
 def forecast_target(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The label: the maximum of the next 24 rows of each series."""
     return features.forecast_target(silver_readings(spark, landing_dir))
 
 
 def feature_table(spark: SparkSession, landing_dir: str, local_time: str = "wall") -> DataFrame:
+    """Every series row with its calendar, lag, rolling, change and cyclic features."""
     return features.feature_table(silver_readings(spark, landing_dir, local_time))
 
 
@@ -83,6 +90,7 @@ def training_set_reference_mode(spark: SparkSession, landing_dir: str, location_
 
 
 def feature_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Ten training rows, first by series and time, with a handful of columns."""
     return features.feature_preview(training_frame(spark, landing_dir))
 
 
