@@ -155,11 +155,12 @@ SELECT location_id, parameter, count(*) AS n_rows, min(datetime_utc) AS first_ut
 FROM silver GROUP BY location_id, parameter
 """
 
-COMPARE_LOCATIONS_SQL = f"""
+def compare_locations_sql(names_sql: str = "SELECT name FROM locations") -> str:
+    return f"""
 WITH silver AS ({SILVER_READINGS_SQL}),
 rows AS (
   SELECT * FROM silver
-  WHERE location_name IN (SELECT name FROM locations)
+  WHERE location_name IN ({names_sql})
     AND datetime_utc >= (SELECT max(datetime_utc) FROM silver) - INTERVAL 24 HOUR
 ),
 stats AS (
@@ -173,6 +174,11 @@ SELECT location, avg_pollution, peak, min, variability,
 FROM stats
 """
 
+
+COMPARE_LOCATIONS_SQL = compare_locations_sql()
+COMPARE_PAIR_SQL = compare_locations_sql(
+    "SELECT DISTINCT name FROM locations WHERE name IS NOT NULL ORDER BY name LIMIT 2")
+
 COMPARISON_EXTREMES_SQL = f"""
 WITH c AS ({COMPARE_LOCATIONS_SQL})
 SELECT 24 AS period_hours, count(*) AS locations_compared, arg_max(location, rank) AS cleanest,
@@ -195,3 +201,11 @@ SELECT location_id, r.location_name AS location, r.city, r.country_code AS count
        {{'lat': r.latitude, 'lon': r.longitude}} AS coordinates
 FROM pick
 """.replace("{latest}", LATEST_READINGS_SQL)
+
+CURRENT_CONDITIONS_BUSIEST_SQL = f"""
+SELECT location, city, country, timestamp, pollutant, concentration, unit, aqi, category, health_implications,
+       coordinates
+FROM ({CURRENT_CONDITIONS_ALL_SQL})
+WHERE location_id = (SELECT location_id FROM ({SILVER_READINGS_SQL}) WHERE location_id IS NOT NULL
+                     GROUP BY location_id ORDER BY count(*) DESC, location_id LIMIT 1)
+"""
