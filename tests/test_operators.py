@@ -230,3 +230,22 @@ def test_feature_window_needs_one_shuffle(spark, sf0001):
     # Broadcast exchanges feed the metadata join; one hash exchange feeds all 38 window columns.
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Window [") == 1
+
+
+def test_hot_keys_join_apart_with_the_same_result(spark, sf0001):
+    from aerolake.operators.enrich import enrich_measurements, sensor_metadata
+    from aerolake.plans.common import landing
+
+    land = landing(spark, sf0001)
+    meta = sensor_metadata(land.locations, land.sensors)
+    split = enrich_measurements(land.measurements, meta, max_broadcast_rows=0)
+    plain = enrich_measurements(land.measurements, meta)
+    assert split.count() == plain.count()
+    assert split.exceptAll(plain).count() == 0
+    from aerolake.operators.joins import lookup_join
+
+    facts = land.measurements.select("sensor_id", "value")
+    dim = meta.select("sensor_id", "location_id")
+    hot_split = lookup_join(facts, dim, "sensor_id", "left", max_broadcast_rows=0, hot_key_rows=200)
+    assert hot_split.exceptAll(facts.join(dim, "sensor_id", "left")).count() == 0
+    assert hot_split.count() == facts.join(dim, "sensor_id", "left").count()
