@@ -40,6 +40,8 @@ class Lakehouse:
         self.catalog_prefix = catalog_prefix
         # Tables known to have no unfinished publish, so their state need not be read again.
         self._settled: set[tuple[str, str]] = set()
+        # Tables known to exist.
+        self._existing: set[tuple[str, str]] = set()
 
     # -- layout ---------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -91,11 +93,23 @@ class Lakehouse:
     def _set_state(self, layer: str, name: str, state: str) -> None:
         (self.spark.createDataFrame([(state,)], "state string")
          .coalesce(1).write.mode("overwrite").json(self._state_path(layer, name)))
+        if state == "done":
+            self._existing.add((layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        """True once a table has been published at least once."""
+        """True once a table has been published at least once.
+
+        The lakehouse's own state record decides; a ``_SUCCESS`` marker also
+        counts, for tables written before state records were kept.
+        """
+        if (layer, name) in self._existing:
+            return True
         self.recover(layer, name)
-        return self._exists(f"{self.path(layer, name)}/_SUCCESS")
+        state = self._get_state(layer, name)
+        found = state == "done" or (state is None and self._exists(f"{self.path(layer, name)}/_SUCCESS"))
+        if found:
+            self._existing.add((layer, name))
+        return found
 
     # -- reads ----------------------------------------------------------------
     def read(self, layer: str, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -144,11 +158,17 @@ class Lakehouse:
         self._set_state(layer, name, "ready")
 
     def _write_direct(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None) -> None:
+        # Until the write commits, the table counts as absent: a stopped write
+        # is redone in full by the next run.
+        self._set_state(layer, name, "writing")
+        self._existing.discard((layer, name))
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
         self._register(layer, name)
+        self._set_state(layer, name, "done")
+        self._existing.add((layer, name))
 
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
                   staged: bool = True) -> None:
