@@ -22,29 +22,30 @@ def cyclic_features(spark: SparkSession, landing_dir: str, local_time: str = "wa
     return features.cyclic_features(silver_readings(spark, landing_dir, local_time))
 
 
-def lag_features(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Values 1, 2, 3, 6, 12, 24 and 168 rows earlier in each series."""
-    return features.lag_features(silver_readings(spark, landing_dir))
+def lag_features(spark: SparkSession, landing_dir: str, keys=features.SERIES_KEYS) -> DataFrame:
+    """Values 1, 2, 3, 6, 12, 24 and 168 rows earlier in each series (``keys=("location_id",)`` mixes pollutants)."""
+    return features.lag_features(silver_readings(spark, landing_dir), keys)
 
 
-def rolling_features(spark: SparkSession, landing_dir: str) -> DataFrame:
+def rolling_features(spark: SparkSession, landing_dir: str, keys=features.SERIES_KEYS) -> DataFrame:
     """Trailing means, maxima, minima and sample deviations over the last k rows of each series."""
-    return features.rolling_features(silver_readings(spark, landing_dir))
+    return features.rolling_features(silver_readings(spark, landing_dir), keys)
 
 
-def rate_of_change(spark: SparkSession, landing_dir: str) -> DataFrame:
+def rate_of_change(spark: SparkSession, landing_dir: str, keys=features.SERIES_KEYS) -> DataFrame:
     """Relative change against the value 1, 3 and 24 rows earlier (NULL against a zero)."""
-    return features.rate_of_change(silver_readings(spark, landing_dir))
+    return features.rate_of_change(silver_readings(spark, landing_dir), keys)
 
 
-def forecast_target(spark: SparkSession, landing_dir: str) -> DataFrame:
+def forecast_target(spark: SparkSession, landing_dir: str, keys=features.SERIES_KEYS) -> DataFrame:
     """The label: the maximum of the next 24 rows of each series."""
-    return features.forecast_target(silver_readings(spark, landing_dir))
+    return features.forecast_target(silver_readings(spark, landing_dir), keys)
 
 
-def feature_table(spark: SparkSession, landing_dir: str, local_time: str = "wall") -> DataFrame:
+def feature_table(spark: SparkSession, landing_dir: str, local_time: str = "wall",
+                  keys=features.SERIES_KEYS) -> DataFrame:
     """Every series row with its calendar, lag, rolling, change and cyclic features."""
-    return features.feature_table(silver_readings(spark, landing_dir, local_time))
+    return features.feature_table(silver_readings(spark, landing_dir, local_time), keys)
 
 
 def training_frame(spark: SparkSession, landing_dir: str) -> DataFrame:
