@@ -66,7 +66,7 @@ def walk(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int,
     walk moves on every other step, that takes it to its end.
     """
     here, ends = starts.copy(), starts + lengths
-    key = np.full(len(starts), seed, np.uint64)
+    key = join_hashes(np.full(len(starts), seed, np.uint64), lengths.astype(np.uint64))
     salt = mix(np.array([seed + 1], np.uint64))[0]
     sampled = (shares[:, None] * 2 * lengths).astype(np.int64)
     for step in range(int(sampled.max(initial=-1)) + 1):
@@ -93,7 +93,7 @@ class Items:
     run_item: np.ndarray
     run_place: np.ndarray
     samples: list[np.ndarray]
-    tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]  # by length and repetition: hashes, items
+    tables: list[tuple[np.ndarray, np.ndarray]]  # for each repetition: sorted hashes and their items
 
 
 def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
@@ -123,15 +123,13 @@ def index_items(ids: list, words: list[np.ndarray], edit_share: float, recall: f
     copies = [np.append(_edited(words[i], int(edits[i]), random), np.zeros(edits[i], np.uint64)) for i in trials]
     missed = np.ones(len(trials), bool)
     samples: list[np.ndarray] = []
-    tables = {}
+    tables = []
     while words and len(samples) < most_repeats and missed.mean() > 1 - recall:
         repeat = len(samples)
         samples.append(random.random(n_sampled))
         hashes = walk(*_end_to_end(words), lengths, repeat, samples[-1])
-        for n in np.unique(lengths).tolist():
-            at = np.flatnonzero(lengths == n)
-            at = at[np.argsort(hashes[at], kind="stable")]
-            tables[n, repeat] = hashes[at], at
+        order_of = np.argsort(hashes, kind="stable")
+        tables.append((hashes[order_of], order_of))
         missed &= walk(*_end_to_end(copies), lengths[trials], repeat, samples[-1]) != hashes[trials]
     return Items(ids, words, edits, run, known, runs[order], item[order], place[order], samples, tables)
 
@@ -148,8 +146,8 @@ def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + low[owner], owner
 
 
-def _windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> dict[int, np.ndarray]:
-    """Places where a window of each item length may start."""
+def _windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of the item-sized windows that can hold an item."""
     runs = window_hashes(words, items.run)
     at = np.flatnonzero(items.known[runs & _U((1 << _BITS) - 1)])
     low, high = np.searchsorted(items.runs, runs[at], "left"), np.searchsorted(items.runs, runs[at], "right")
@@ -160,32 +158,34 @@ def _windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> dict[int, n
     start, edits = at - items.run_place[hit], items.edits[item]
     starts, owner = _spread(np.maximum(start - edits, bounds[row]), np.minimum(start + edits + 1, bounds[row + 1]))
     lengths = np.array([len(w) for w in items.words])[item[owner]]
-    return {int(n): np.unique(starts[lengths == n]) for n in np.unique(lengths)}
+    return tuple(np.unique(np.stack([starts, lengths]), axis=1))
 
 
 def find_passages(words: np.ndarray, bounds: np.ndarray, items: Items) -> list[tuple[int, int, int, int, int]]:
     """Row, item, first word, number of words and distance of the best passage of each item in each row."""
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
     if not len(words) or not items.words:
         return []
-    for length, starts in _windows(words, bounds, items).items():
-        rows = np.searchsorted(bounds, starts, "right") - 1
-        pairs = []
-        for repeat, shares in enumerate(items.samples):
-            hashes, which = items.tables[length, repeat]
-            keys = walk(words, starts, np.array([length]), repeat, shares)
-            hit, owner = _spread(np.searchsorted(hashes, keys, "left"), np.searchsorted(hashes, keys, "right"))
-            pairs.append(which[hit] * len(starts) + owner)
-        for pair in np.unique(np.concatenate(pairs)).tolist():
-            item, place = divmod(pair, len(starts))
-            row, start = int(rows[place]), int(starts[place])
-            known = best.get((row, item))
-            if known and known[0] == 0:
-                continue
-            most = int(items.edits[item])
-            distance, n = edit_distance(items.words[item], words[start:min(start + length + most, bounds[row + 1])])
-            if distance <= most and (known is None or distance < known[0]):
-                best[row, item] = (distance, start - int(bounds[row]), n)
+    starts, lengths = _windows(words, bounds, items)
+    if not len(starts):
+        return []
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    pairs = []
+    for repeat, (shares, (hashes, which)) in enumerate(zip(items.samples, items.tables)):
+        keys = walk(words, starts, lengths, repeat, shares)
+        hit, owner = _spread(np.searchsorted(hashes, keys, "left"), np.searchsorted(hashes, keys, "right"))
+        pairs.append(which[hit] * len(starts) + owner)
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    for pair in np.unique(np.concatenate(pairs)).tolist():
+        item, place = divmod(pair, len(starts))
+        row, start = int(rows[place]), int(starts[place])
+        known = best.get((row, item))
+        if known and known[0] == 0:
+            continue
+        most = int(items.edits[item])
+        end = min(start + len(items.words[item]) + most, bounds[row + 1])
+        distance, n = edit_distance(items.words[item], words[start:end])
+        if distance <= most and (known is None or distance < known[0]):
+            best[row, item] = (distance, start - int(bounds[row]), n)
     return sorted((row, item, start, n, distance) for (row, item), (distance, start, n) in best.items())
 
 

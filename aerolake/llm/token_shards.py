@@ -20,6 +20,7 @@ import re
 import struct
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,12 +50,13 @@ class WordEncoder:
 
     For tokenizers that drop white space and never join words across it: there a
     text's ids are those of its words, one after the other. At most `max_words`
-    words are remembered.
+    words are remembered (about 200 bytes each); beyond that the later half is
+    forgotten, since common words are met early.
     """
 
     _loaded: dict[str, "WordEncoder"] = {}
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -77,8 +79,8 @@ class WordEncoder:
         new = [word for word in set(words) if word not in known]
         if new:
             if len(known) + len(new) > self._max_words:
-                known.clear()
-                new = list(set(words))
+                known = self._known = dict(islice(known.items(), self._max_words // 2))
+                new = [word for word in set(words) if word not in known]
             for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 known[word] = np.array(encoding.ids, ID_TYPE).tobytes()
         return b"".join(map(known.__getitem__, words))
