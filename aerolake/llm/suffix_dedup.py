@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.repeats import byte_units, keyed, merged, repeated_windows, with_runs
@@ -89,28 +89,78 @@ def sorted_names(suffixes: DataFrame, length: int) -> DataFrame:
     return suffixes
 
 
-def _byte(content: str, place: Column) -> Column:
-    return F.substring(content, 1, 1) if place is None else F.substr(F.col(content), place + 1, F.lit(1))
+def repeated_starts(regions: DataFrame, length: int) -> DataFrame:
+    """Where in distinct regions (region, content, n) strings start that start elsewhere too.
 
-
-def repeated_strings(regions: DataFrame, length: int) -> DataFrame:
-    """Places in distinct regions (region, content, n) where a string starts that starts elsewhere too.
-
-    Returns region and start.
+    `n` counts the occurrences of a region. Returns region and runs of starts.
     """
     core = (length - 2) // 3 * 3
     names = sorted_names(regions.select("region", "content").mapInArrow(
         _suffixes, "region long, place int, name long"), core)
-    placed = names.join(regions.select("region", "content", "n"), "region")
-    # A start reaches a sampled place in `before` steps; the bytes around that place complete the string.
-    options = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda before: F.struct(
+    # A start reaches a sampled place in `before` steps; the bytes around that prefix complete the string.
+    around = F.transform(F.array(F.lit(0), F.lit(1), F.lit(2)), lambda before: F.struct(
         (F.col("place") - before).alias("start"), before.alias("before"),
         F.substr("content", F.col("place") - before + 1, before).alias("head"),
         F.substr("content", F.col("place") + core + 1, length - core - before).alias("tail")))
-    strings = placed.select("region", "name", "n", F.length("content").alias("size"), F.explode(options).alias("o")).select(
-        "region", "name", "n", "o.*").filter((F.col("start") >= 0) & (F.col("start") + length <= F.col("size")))
-    return strings
+    strings = settle(names.join(regions, "region").select(
+        "region", "name", "n", F.length("content").alias("_size"), F.explode(around).alias("_s")).select(
+        "region", "name", "n", "_size", "_s.*").filter("start >= 0 AND start + " + str(length) + " <= _size"), "strings")
+    key = ["name", "before", "head", "tail"]
+    again = strings.groupBy(key).agg(F.sum("n").alias("_times")).filter("_times > 1").drop("_times")
+    starts = strings.join(again, key).groupBy("region").agg(F.sort_array(F.collect_set(F.struct(
+        F.col("start").cast("long").alias("first"), F.col("start").cast("long").alias("last")))).alias("spans"))
+    return starts.select("region", merged("spans").alias("found"))
+
+
+def _remove(length: int):
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            facts = []
+            for doc_id, text, runs in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
+                data = text.as_buffer().to_pybytes()
+                at, spans, left = 0, 0, []
+                for run in runs.as_py() or ():
+                    if run["first"] > at or not spans:
+                        left.append(data[at:run["first"]])
+                        spans += 1
+                    at = run["last"] + length
+                left.append(data[at:])
+                kept = b"".join(left)
+                facts.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": len(data) - len(kept),
+                              "n_spans": spans, "kept_sha256": hashlib.sha256(kept).hexdigest(), "kept": kept})
+            yield pa.RecordBatch.from_pylist(facts, pa.schema([
+                ("doc_id", batch.column(0).type), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
+                ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())]))
+
+    return remove
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> DataFrame:
-    raise NotImplementedError
+    """Remove every byte covered by a string of `length` bytes that also starts anywhere else.
+
+    Texts are taken as UTF-8; matches don't cross documents, repeats within one
+    count, and all copies go. Returns one row per input row: doc_id, n_bytes,
+    n_removed, n_spans (removed runs), kept (the bytes left, which may begin or
+    end within a character) and kept_sha256. Null texts are empty, and shorter
+    texts than `length` are kept whole.
+    """
+    texts = keyed(docs)
+    id_type = dict(docs.dtypes)["doc_id"]
+    likely = repeated_windows(texts, byte_units, length, [-(-length // 4), -(-length // 2)])
+    places = settle(with_runs(texts, likely, "inner").mapInArrow(
+        _regions(length), f"doc_id {id_type}, text_hash long, first long, content binary"), "regions")
+    regions = settle(places.groupBy("content").agg(F.count("*").alias("n")).withColumn(
+        "region", F.monotonically_increasing_id()), "distinct-regions")
+    found = settle(repeated_starts(regions, length), "repeated-starts")
+    by_content = regions.join(found, "region").select("content", "found")
+    shifted = F.transform("found", lambda x: F.struct(
+        (x["first"] + F.col("first")).alias("first"), (x["last"] + F.col("first")).alias("last")))
+    runs = settle(places.join(by_content, "content").select("doc_id", "text_hash", shifted.alias("runs")).groupBy(
+        "doc_id", "text_hash").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs")), "runs")
+    return with_runs(texts, runs, "left").mapInArrow(
+        _remove(length), f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of the documents of a data folder without their repeated byte strings."""
+    return remove_repeated_strings(table(spark, data_dir, "documents")).drop("kept")
