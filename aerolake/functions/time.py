@@ -21,9 +21,10 @@ LOCAL_TIME_MODES = ("wall", "instant")
 
 
 def iso_instant(col: Column | str) -> Column:
-    """ISO-8601 string -> TIMESTAMP; NULL when empty or not a valid time."""
+    """ISO-8601 string -> TIMESTAMP; NULL when empty, not a valid time or without a date."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("timestamp")
+    # A time of day alone would otherwise be taken as today's.
+    return F.when(c.rlike(r"^\s*[+-]?\d{4,}"), c.try_cast("timestamp"))
 
 
 def wall_clock(col: Column | str) -> Column:

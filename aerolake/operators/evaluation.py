@@ -6,6 +6,9 @@ plan; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +114,13 @@ def with_stand_in(split: DataFrame) -> DataFrame:
             .withColumn("actual", F.col(TARGET)).withColumn("predicted", F.col(STAND_IN_PREDICTOR)))
 
 
+def with_series_facts(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to facts about their series; a NULL key matches a NULL key."""
+    renamed = facts.withColumnsRenamed({k: f"_series_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_series_{k}")) for k in keys))
+    return rows.join(renamed, same, how).drop(*(f"_series_{k}" for k in keys))
+
+
 def error_metrics(scored: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Per group: n_test, MAE, RMSE, R², MAPE over non-zero actuals, and the count of zero actuals.
 
@@ -119,13 +129,12 @@ def error_metrics(scored: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """
     keys = list(keys)
     err = F.col("actual") - F.col("predicted")
-    means = scored.groupBy(*keys).agg(F.avg("actual").alias("_mean")) if keys else scored.agg(
-        F.avg("actual").alias("_mean"))
-    joined = scored.join(means, keys) if keys else scored.join(F.broadcast(means))
     nonzero = F.col("actual") != F.lit(0.0)
     ss_res = F.sum(err * err)
-    ss_tot = F.sum((F.col("actual") - F.col("_mean")) * (F.col("actual") - F.col("_mean")))
-    agg = joined.groupBy(*keys).agg(
+    # The mean of equal values need not equal them, so a constant series is told by its range.
+    constant = F.min("actual") == F.max("actual")
+    ss_tot = F.when(constant, F.lit(0.0)).otherwise(F.var_pop("actual") * F.count("actual"))
+    agg = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(err)).alias("test_mae"),
         F.sqrt(F.avg(err * err)).alias("test_rmse"),
@@ -147,7 +156,7 @@ def residuals(split: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Every test row's actual, predicted and residual, with the series' mean residual."""
     test = with_stand_in(split).withColumn("residual", F.col("actual") - F.col("predicted"))
     means = test.groupBy(*keys).agg(F.avg("residual").alias("mean_residual"))
-    return test.join(means, list(keys)).select(*keys, "position", "datetime_utc", "actual", "predicted",
+    return with_series_facts(test, means, list(keys)).select(*keys, "position", "datetime_utc", "actual", "predicted",
                                                "residual", "mean_residual")
 
 
@@ -172,11 +181,11 @@ def residual_histogram(split: DataFrame, keys=SERIES_KEYS, n_bins: int = HIST_BI
                      F.when(same, F.col("rmin") - F.lit(0.5)).otherwise(F.col("rmin")).alias("lo"),
                      F.when(same, F.col("rmax") + F.lit(0.5)).otherwise(F.col("rmax")).alias("hi"))
     rng = rng.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(n_bins)))
-    counts = (test.join(rng, keys)
+    counts = (with_series_facts(test, rng, keys)
               .withColumn("bin", _bin_of(F.col("residual"), F.col("lo"), F.col("width"), n_bins))
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count")))
     bins = rng.select(*keys, "lo", "width", F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"))
-    return (bins.join(counts, keys + ["bin"], "left")
+    return (with_series_facts(bins, counts, keys + ["bin"], "left")
             .select(*keys, F.col("bin").cast("int").alias("bin"),
                     (F.col("lo") + (F.col("bin") - F.lit(1)).cast("double") * F.col("width")).alias("bin_low"),
                     (F.col("lo") + F.col("bin").cast("double") * F.col("width")).alias("bin_high"),
@@ -194,7 +203,7 @@ def error_by_range(split: DataFrame, keys=SERIES_KEYS, n_edges: int = RANGE_EDGE
     test = with_stand_in(split).withColumn("abs_err", F.abs(F.col("actual") - F.col("predicted")))
     rng = (test.groupBy(*keys).agg(F.min("actual").alias("lo"), F.max("actual").alias("hi"))
            .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(float(n_bins))))
-    binned = (test.join(rng, keys)
+    binned = (with_series_facts(test, rng, keys)
               .where((F.col("actual") < F.col("hi")) & (F.col("step") > F.lit(0.0)))
               .withColumn("bin", _bin_of(F.col("actual"), F.col("lo"), F.col("step"), n_bins)))
     per_bin = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("abs_err").alias("mae"))
@@ -203,7 +212,7 @@ def error_by_range(split: DataFrame, keys=SERIES_KEYS, n_edges: int = RANGE_EDGE
     # The last edge is the maximum itself, as an evenly spaced range from min to max ends there.
     high = F.when(F.col("bin") == F.lit(n_bins), F.col("hi")).otherwise(
         F.col("lo") + F.col("bin").cast("double") * F.col("step"))
-    return (bins.join(per_bin, keys + ["bin"], "left")
+    return (with_series_facts(bins, per_bin, keys + ["bin"], "left")
             .select(*keys, F.col("bin").cast("int").alias("bin"), ((low + high) / F.lit(2.0)).alias("center"),
                     F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"), "mae"))
 

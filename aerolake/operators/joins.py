@@ -26,6 +26,9 @@ def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str
     partition).
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if facts.isStreaming and dim.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+        # A stream can't be aggregated twice to look for hot keys; each micro-batch is shuffled instead.
+        return facts.join(dim, keys, how)
     if max_broadcast_rows > 0 and dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return facts.join(F.broadcast(dim), keys, how)
     hot = (facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))

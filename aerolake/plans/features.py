@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.derived import stored
 from aerolake.operators import features
-from aerolake.plans.common import lakehouse, silver_readings
+from aerolake.plans.common import derived_root, silver_readings
 from aerolake.plans.enrich import SILVER_READINGS_SQL
 
-TRAINING_TABLE = ("silver", "training_set")
+#: Landed tables that the training set is made of.
+TRAINING_INPUTS = ("locations", "sensors", "measurements")
 
 
 def calendar_features(spark: SparkSession, landing_dir: str, local_time: str = "wall") -> DataFrame:
@@ -54,22 +56,15 @@ def training_frame(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the training set and persist it as a table for the split, fit and evaluation steps.
+    """The training set, stored for the split, fit and evaluation steps.
 
-    The written table cuts the window plan's lineage: later steps scan the
-    stored rows instead of re-running the feature windows.
+    Later steps scan the stored rows instead of running the feature windows
+    again. A stored set is used only while the landed files it was made from are
+    unchanged.
     """
-    house = lakehouse(spark, landing_dir, warehouse)
-    house.overwrite(training_frame(spark, landing_dir), *TRAINING_TABLE, staged=False)
-    return house.read(*TRAINING_TABLE)
-
-
-def stored_training_set(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The persisted training set, building it first if absent."""
-    house = lakehouse(spark, landing_dir, warehouse)
-    if not house.exists(*TRAINING_TABLE):
-        return training_set(spark, landing_dir, warehouse)
-    return house.read(*TRAINING_TABLE)
+    inputs = [f"{landing_dir.rstrip('/')}/{name}.parquet" for name in TRAINING_INPUTS]
+    return stored(spark, derived_root(spark, landing_dir, warehouse), "training_set", inputs,
+                  lambda: training_frame(spark, landing_dir))
 
 
 def training_set_reference_mode(spark: SparkSession, landing_dir: str, location_name: str | None = None) -> DataFrame:

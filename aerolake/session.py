@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,10 +60,16 @@ def warehouse_root(spark: SparkSession, landing_dir: str) -> str:
     base = spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
         base = base[len("file:"):]
-    zone = hashlib.sha1(os.path.abspath(landing_dir).encode("utf-8")).hexdigest()[:12]
+    place = landing_dir if "://" in landing_dir else os.path.abspath(landing_dir)
+    zone = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{base.rstrip('/')}/aerolake/{zone}"
 
 
+def run_root(spark: SparkSession, landing_dir: str) -> str:
+    """A lakehouse root for one run alone, so that jobs without a named lakehouse never share tables."""
+    return f"{warehouse_root(spark, landing_dir)}/runs/{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Make ``DataFrame.checkpoint`` usable.
 

@@ -72,7 +72,11 @@ class Lakehouse:
         if self.catalog_prefix is None:
             return
         table = f"`{self.catalog_prefix}{layer}`.`{name}`"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.path(layer, name)}'")
+        # The table is external: dropping it removes its name only, which may belong to another root so far.
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.path(layer, name)}'")
+        if self.spark.sql(f"DESCRIBE TABLE {table}").where("col_name = '# Partition Information'").count():
+            self.spark.catalog.recoverPartitions(table)
         self.spark.sql(f"REFRESH TABLE {table}")
 
     # -- state ----------------------------------------------------------------
@@ -191,13 +195,13 @@ class Lakehouse:
         self._publish(layer, name)
         self._set_state(layer, name, "done")
 
-    def overwrite_keeping_columns(self, df: DataFrame, layer: str, name: str, staged: bool = False,
+    def overwrite_keeping_columns(self, df: DataFrame, layer: str, name: str, staged: bool = True,
                                   partition_by: list[str] | None = None) -> None:
         """Full refresh of a derived table with additive schema change.
 
         Columns of the current table that the new rows lack are kept, as NULL,
-        after the new columns. Only the old schema is read, so by default the
-        new rows are written straight to the table.
+        after the new columns. The table stays readable, and its columns known,
+        until the new rows are complete.
         """
         if self.exists(layer, name):
             old_schema = self.read(layer, name).schema

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.aqi import health_message, health_risk, ozone_aqi, ozone_category
 from aerolake.functions.numeric import exact_mean_2dp, lenient_double
-from aerolake.functions.time import local_time
+from aerolake.functions.time import iso_instant, local_time
 
 
 def _values(spark, values, expr):
@@ -75,3 +75,9 @@ def test_local_time_modes(spark):
     assert instant == [dt.datetime(2024, 6, 1, 23, 0), None]
     with pytest.raises(ValueError):
         local_time(F.col("s"), "solar")
+
+
+def test_a_time_without_a_date_is_no_instant(spark):
+    times = spark.createDataFrame([("12:30:00",), ("2024-12-01T12:30:00Z",), ("",)], "t string")
+    found = [r[0] for r in times.select(iso_instant("t").isNotNull()).collect()]
+    assert found == [False, True, False]
