@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.functions.aqi import health_message, health_risk, ozone_aqi, ozone_category
-from aerolake.functions.numeric import exact_mean_2dp, lenient_double
+from aerolake.functions.numeric import exact_mean, exact_sums, lenient_double
 from aerolake.functions.time import iso_instant, local_time
 
 
@@ -60,11 +60,15 @@ def test_lenient_double(spark):
     ([-0.125], -0.13),
     ([0.1, 0.2], 0.15),
     ([1.0, 2.0, 2.0], 1.67),
+    ([2e18, 4.0], 1e18 + 2),
+    ([0.00499999999999], 0.0),
+    ([1e30, 3e30], 2e30),
+    ([None], None),
 ])
-def test_exact_mean_2dp(spark, values, want):
+def test_exact_mean(spark, values, want):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = df.agg(exact_mean_2dp(F.sum(F.col("v").cast("decimal(28,10)")), F.count("v"))).first()[0]
-    assert got == want
+    sums = df.agg(F.count("v").alias("n"), *[total.alias(name) for name, total in exact_sums(F.col("v")).items()])
+    assert sums.select(exact_mean(F.col("n"), 2)).first()[0] == want
 
 
 def test_local_time_modes(spark):
