@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators import insights, summary
+from aerolake.operators import day_runs, insights, summary
 from aerolake.plans.common import landing, silver_readings
 from aerolake.plans.enrich import LATEST_READINGS_SQL, SILVER_READINGS_SQL
 
@@ -103,6 +103,11 @@ def series_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
     return insights.series_profile(silver_readings(spark, landing_dir))
 
 
+def pollution_episodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unbroken runs of days in the high or hazardous band, per location and pollutant."""
+    return day_runs.pollution_episodes(silver_readings(spark, landing_dir))
+
+
 # Reference SQL (DuckDB) for the jobs with a fixed answer; the comparison jobs
 # use the newest reading as ``as_of`` and every location name, as the jobs do.
 
@@ -209,3 +214,20 @@ FROM ({CURRENT_CONDITIONS_ALL_SQL})
 WHERE location_id = (SELECT location_id FROM ({SILVER_READINGS_SQL}) WHERE location_id IS NOT NULL
                      GROUP BY location_id ORDER BY count(*) DESC, location_id LIMIT 1)
 """
+
+POLLUTION_EPISODES_SQL = f"""
+WITH days AS (
+  SELECT location_id, parameter, unit, CAST(datetime_local AS DATE) AS day, max(value) AS peak
+  FROM ({SILVER_READINGS_SQL})
+  WHERE location_id IS NOT NULL AND datetime_local IS NOT NULL AND isfinite(value)
+  GROUP BY ALL HAVING max(value) >= 100
+),
+runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY location_id, parameter, unit ORDER BY day) AS INTEGER) AS run
+  FROM days
+)
+SELECT location_id, parameter, unit, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS n_days,
+       max(peak) AS peak_value, arg_min(day, (-peak, day)) AS peak_day,
+       CASE WHEN max(peak) < 180 THEN 'High (Unhealthy)' ELSE 'Hazardous' END AS health_risk
+FROM runs GROUP BY location_id, parameter, unit, run
+"""

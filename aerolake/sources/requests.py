@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LOOKBACK_DAYS = 7
+PAGE_SIZE = 1000
 
 
 def discover_sensors(locations: DataFrame) -> DataFrame:
@@ -51,6 +52,34 @@ def measurement_requests(sensors: DataFrame, as_of=None, date_from=None, date_to
             .select("sensor_id", start.alias("date_from"), end.alias("date_to")))
 
 
+def load_requests(location_ids: DataFrame, locations: DataFrame, sensors: DataFrame, as_of=None) -> DataFrame:
+    """Every request of a full load: stage, id, path, page, page_limit, date_from and date_to.
+
+    Locations are asked for by the given ids, sensors as the locations list
+    them, and measurements for every known sensor. Only measurements are paged
+    and dated.
+    """
+    no_number, no_date = F.lit(None).cast("int"), F.lit(None).cast("date")
+
+    def plain(stage: str, ids: DataFrame) -> DataFrame:
+        key = F.col(ids.columns[0]).cast("bigint")
+        return ids.select(F.lit(stage).alias("stage"), key.alias("id")).where(F.col("id").isNotNull()).distinct().select(
+            "stage", "id", F.concat(F.lit(f"{stage}/"), F.col("id").cast("string")).alias("path"),
+            no_number.alias("page"), no_number.alias("page_limit"), no_date.alias("date_from"), no_date.alias("date_to"))
+
+    dated = measurement_requests(sensors, as_of).select(
+        F.lit("measurements").alias("stage"), F.col("sensor_id").alias("id"),
+        F.concat(F.lit("sensors/"), F.col("sensor_id").cast("string"), F.lit("/measurements")).alias("path"),
+        F.lit(1).alias("page"), F.lit(PAGE_SIZE).alias("page_limit"), "date_from", "date_to")
+    return plain("locations", location_ids).unionByName(plain("sensors", discover_sensors(locations))).unionByName(dated)
+
+
+def for_fetcher(load: DataFrame) -> DataFrame:
+    """Requests of `load_requests` in the form that the paged fetcher takes; it counts the pages itself."""
+    return load.select(F.xxhash64("path", "date_from", "date_to").alias("request_id"), F.col("id").alias("key"), "path",
+                       F.to_json(F.struct("date_from", "date_to")).alias("params"))
+
+
 def load_range(measurements: DataFrame, as_of=None, date_from=None, date_to=None) -> DataFrame:
     """Readings with ``date_from 00:00 UTC <= datetime_utc < date_to 00:00 UTC``; an open side is unbounded.
 

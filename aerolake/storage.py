@@ -71,13 +71,9 @@ class Lakehouse:
     def _register(self, layer: str, name: str) -> None:
         if self.catalog_prefix is None:
             return
-        table = f"`{self.catalog_prefix}{layer}`.`{name}`"
-        # The table is external: dropping it removes its name only, which may belong to another root so far.
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.path(layer, name)}'")
-        if self.spark.sql(f"DESCRIBE TABLE {table}").where("col_name = '# Partition Information'").count():
-            self.spark.catalog.recoverPartitions(table)
-        self.spark.sql(f"REFRESH TABLE {table}")
+        # A view over the folder finds new partitions by itself, and moves to another root in one step.
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.catalog_prefix}{layer}`.`{name}` AS "
+                       f"SELECT * FROM parquet.`{self.path(layer, name)}`")
 
     # -- state ----------------------------------------------------------------
     def _exists(self, path: str) -> bool:
