@@ -194,7 +194,8 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     members = settle(members.join(sizes, "component").withColumn(
         "block", F.pmod(F.xxhash64("key"), "n_blocks").cast("int")), "candidates")
     wanted = members.select(F.col("key").alias("_key"), F.col("copy_of"), "component", "n_copies", "block", "n_blocks")
-    sets = keyed.join(wanted, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("copy_of"))).select(
+    # The candidates grow with the corpus, so they are merged with the texts at every size and never broadcast.
+    sets = keyed.join(wanted.hint("merge"), (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("copy_of"))).select(
         "key", "component", "n_copies", "block", "n_blocks", "text").mapInArrow(
         _collect_sets, "key binary, component binary, n_copies long, block int, n_blocks int, shingles binary")
     # A group of one block meets nothing but itself and shares a task with others; its blocks are numbered -1.
