@@ -64,7 +64,7 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _wanted(runs: pa.ListArray, bounds: np.ndarray, n: int) -> np.ndarray:
+def wanted_places(runs: pa.ListArray, bounds: np.ndarray, n: int) -> np.ndarray:
     """Which of `n` places lie in the runs of their rows."""
     counts = runs.value_lengths().fill_null(0).to_numpy()
     flat = runs.flatten()
@@ -109,7 +109,7 @@ def _find_pieces(units_of: Units, window: int, length: int):
                 units, bounds = units_of(part)
                 wanted = None
                 if batch.num_columns > 3:
-                    wanted = _wanted(batch.column(3).slice(part.first, len(bounds) - 1), bounds, len(units))
+                    wanted = wanted_places(batch.column(3).slice(part.first, len(bounds) - 1), bounds, len(units))
                 for hashes, rows, first, last in pieces(units, bounds, wanted, window, length):
                     rows = pa.array(rows + part.first)
                     yield pa.RecordBatch.from_arrays(

@@ -1,16 +1,20 @@
 """Remove repeated byte strings, found by sorting suffixes over a difference cover.
 
-1. Places that can't start a repeated string are ruled out by shorter pieces
-   (see `repeats`); the stretches that are left, each distinct one once, are
-   sorted.
-2. Of all suffixes, those at places that leave 1 or 2 when divided by 3 are
+1. Strings that can't repeat are ruled out by shorter pieces (see `repeats`). The
+   strings that are left are dealt out by one short piece of each, chosen by
+   content alone, so equal strings meet. Neighbouring strings mostly share their
+   piece and travel as one stretch of text; equal stretches travel once.
+2. Where they meet, the suffixes at places that leave 1 or 2 when divided by 3 are
    sampled. Any two places reach sampled ones in the same 0, 1 or 2 steps: the
    sample is a difference cover.
 3. The sampled suffixes are sorted by their first three bytes and named by rank.
-   Three names in a row make the key for the next, three times longer prefix, up
-   to the length wanted.
-4. Every suffix, sampled or not, now is a few bytes and the rank of a sampled one
-   next to it. Ordered that way, equal strings are neighbours.
+   Three names make the key for the next, three times longer prefix, up to the
+   length wanted.
+4. Every start, sampled or not, now is a few bytes and the name of a sampled
+   suffix. Sorted that way, equal strings are neighbours.
+
+A piece that very many different stretches share would make too large a sort.
+Its strings are grouped one by one instead.
 """
 
 from __future__ import annotations
@@ -20,96 +24,150 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm.repeats import byte_units, keyed, merged, repeated_windows, with_runs
-from aerolake.llm.shared import settle, table
+from aerolake.llm.repeats import RUNS, byte_units, keyed, merged, pieces, repeated_windows, wanted_places, with_runs
+from aerolake.llm.shared import packed, settle, table
 
 LENGTH_BYTES = 200
+#: Text that is sorted at a time. Three ranks of its sampled suffixes must fit in 63 bits.
+SORT_BYTES = 3_000_000
+#: A piece whose stretches hold more text than this is too common to be sorted in one go.
+COMMON_BYTES = 1_000_000
 
 
-def _regions(length: int):
-    """The bytes of each run of possible starts, with the `length - 1` bytes after it."""
+def _stretches(length: int, piece: int):
+    """Text of the neighbouring strings that share a piece, with the place of the first one."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts, contents = [], [], []
-            for i, (text, runs) in enumerate(zip(batch.column(2), batch.column(3))):
-                data = text.as_buffer()
-                for run in runs.as_py():
-                    rows.append(i)
-                    firsts.append(run["first"])
-                    contents.append(data[run["first"]:run["last"] + length].to_pybytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), batch.column(1).take(pa.array(rows, pa.int64())),
-                 pa.array(firsts, pa.int64()), pa.array(contents, pa.binary())],
-                ["doc_id", "text_hash", "first", "content"])
+            for part in packed(batch.column(2)):
+                wanted = wanted_places(batch.column(3).slice(part.first, len(part.bounds) - 1), part.bounds, len(part.data))
+                for hashes, rows, first, last in pieces(part.data, part.bounds, wanted, length, piece):
+                    begins = part.bounds[rows] + first
+                    ends = part.bounds[rows] + last + length
+                    content = [part.data[a:b].tobytes() for a, b in zip(begins, ends)]
+                    rows = pa.array(rows + part.first)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first), pa.array(hashes),
+                         pa.array(content, pa.binary())], ["doc_id", "text_hash", "first", "piece", "content"])
 
     return cut
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sampled places of each region with their first three bytes as one number; 0 stands for its end."""
-    for batch in batches:
-        for region, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-            data = np.concatenate([np.frombuffer(content.as_buffer(), np.uint8).astype(np.int64) + 1, [0, 0]])
-            places = np.arange(len(data) - 2)
-            places = places[places % 3 > 0]
-            name = (data[places] * 257 + data[places + 1]) * 257 + data[places + 2]
-            for a in range(0, len(places), 1 << 18):
-                b = a + (1 << 18)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(places[a:b]), region)), pa.array(places[a:b].astype(np.int32)),
-                     pa.array(name[a:b])], ["region", "place", "name"])
-
-
-def _ranked(keys: DataFrame, columns: list[str]) -> DataFrame:
-    """Number the distinct keys in their order (`name`); the numbers ascend but may leave gaps."""
-    return keys.select(columns).distinct().repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn(
-        "name", F.monotonically_increasing_id())
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    return np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
 
 
-def sorted_names(suffixes: DataFrame, length: int) -> DataFrame:
-    """Replace the names of three bytes by ranks of the first `length` bytes, a multiple of 3.
+def sampled_names(data: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the first `length` bytes, a multiple of 3, of the suffixes at 3i + 1 (first row) and 3i + 2.
 
-    Suffixes that end before are left out.
+    The text counts as followed by zeros.
     """
+    n = len(data) // 3 + 1
+    padded = np.zeros(3 * n + 5, np.int64)
+    padded[:len(data)] = data
+    triples = (padded[:-2] << 16) | (padded[1:-1] << 8) | padded[2:]
+    names = _ranks(np.stack([triples[1:3 * n + 1:3], triples[2:3 * n + 2:3]]))
     have = 3
     while have < length:
-        steps = (0, have, 2 * have) if 3 * have <= length else tuple(
-            min(i * have, length - have) for i in range(-(-length // have)))
-        own = Window.partitionBy("region", F.col("place") % 3).orderBy("place")
-        keys = [f"_{i}" for i in range(len(steps))]
-        ahead = suffixes.select("region", "place", *(
-            F.lead("name", step // 3).over(own).alias(k) for k, step in zip(keys, steps))).dropna(subset=keys)
-        ahead = settle(ahead, "suffix-keys")
-        suffixes = settle(ahead.join(settle(_ranked(ahead, keys), "suffix-ranks"), keys).select(
-            "region", "place", "name"), "suffix-names")
+        ahead = [min(have, length - have) // 3, min(2 * have, length - have) // 3]
+        after = np.pad(names, ((0, 0), (0, ahead[1])))
+        names = _ranks((names << 42) | (after[:, ahead[0]:ahead[0] + n] << 21) | after[:, ahead[1]:ahead[1] + n])
         have = min(3 * have, length)
-    return suffixes
+    return names
 
 
-def repeated_starts(regions: DataFrame, length: int) -> DataFrame:
-    """Where in distinct regions (region, content, n) strings start that start elsewhere too.
-
-    `n` counts the occurrences of a region. Returns region and runs of starts.
-    """
+def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of the strings of `length` bytes at `starts` are equal to another one of them."""
     core = (length - 2) // 3 * 3
-    names = sorted_names(regions.select("region", "content").mapInArrow(
-        _suffixes, "region long, place int, name long"), core)
-    # A start reaches a sampled place in `before` steps; the bytes around that prefix complete the string.
-    around = F.transform(F.array(F.lit(0), F.lit(1), F.lit(2)), lambda before: F.struct(
-        (F.col("place") - before).alias("start"), before.alias("before"),
-        F.substr("content", F.col("place") - before + 1, before).alias("head"),
-        F.substr("content", F.col("place") + core + 1, length - core - before).alias("tail")))
-    strings = settle(names.join(regions, "region").select(
-        "region", "name", "n", F.length("content").alias("_size"), F.explode(around).alias("_s")).select(
-        "region", "name", "n", "_size", "_s.*").filter("start >= 0 AND start + " + str(length) + " <= _size"), "strings")
-    key = ["name", "before", "head", "tail"]
-    again = strings.groupBy(key).agg(F.sum("n").alias("_times")).filter("_times > 1").drop("_times")
-    starts = strings.join(again, key).groupBy("region").agg(F.sort_array(F.collect_set(F.struct(
-        F.col("start").cast("long").alias("first"), F.col("start").cast("long").alias("last")))).alias("spans"))
-    return starts.select("region", merged("spans").alias("found"))
+    names = sampled_names(data, core)
+    repeated = np.zeros(len(starts), bool)
+    for before in range(3):
+        at = np.flatnonzero((starts + before) % 3)
+        place = starts[at] + before
+        key = names[place % 3 - 1, place // 3]
+        for step in (*range(before), *range(before + core, length)):
+            key = (key << 8) | data[starts[at] + step]
+        order = np.argsort(key)
+        equal = key[order[1:]] == key[order[:-1]]
+        repeated[at[order[1:][equal]]] = True
+        repeated[at[order[:-1][equal]]] = True
+    return repeated
+
+
+def _found(keys: list[bytes], contents: list[bytes], copies: list[int], length: int) -> pa.RecordBatch:
+    """Runs of repeated starts in each stretch; those of a stretch with copies all are."""
+    sizes = np.array([len(c) for c in contents])
+    counts = sizes - length + 1
+    ends = np.cumsum(counts)
+    row = np.repeat(np.arange(len(counts)), counts)
+    own = np.arange(len(row)) - (ends - counts)[row]
+    repeated = repeated_starts(np.frombuffer(b"".join(contents), np.uint8), (np.cumsum(sizes) - sizes)[row] + own, length)
+    repeated |= np.array(copies)[row] > 1
+    before, after = np.append(False, repeated[:-1]), np.append(repeated[1:], False)
+    first = np.flatnonzero(repeated & (~before | (own == 0)))
+    last = np.flatnonzero(repeated & (~after | (own == counts[row] - 1)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys, pa.binary()).take(pa.array(row[first])), pa.array(own[first]), pa.array(own[last])],
+        ["key", "from", "to"])
+
+
+def _sort_stretches(length: int):
+    """Sort the stretches of as many pieces at a time as `SORT_BYTES` hold; rows come ordered by piece."""
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size, group_at, group_size, group = [], 0, 0, 0, None
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[0] != group:
+                    group, group_at, group_size = row[0], len(rows), 0
+                rows.append(row)
+                size += len(row[2])
+                group_size += len(row[2])
+                if size > SORT_BYTES and group_at:
+                    yield _found(*zip(*(r[1:] for r in rows[:group_at])), length)
+                    rows, size, group_at = rows[group_at:], group_size, 0
+        if rows:
+            yield _found(*zip(*(r[1:] for r in rows)), length)
+
+    return sort
+
+
+def _grouped_strings(stretches: DataFrame, length: int) -> DataFrame:
+    """What sorting finds, for stretches of pieces that are too common: each string is a row of its own."""
+    strings = stretches.select("key", "n", "content", F.explode(
+        F.sequence(F.lit(0), F.length("content") - length)).alias("at")).select(
+        "key", "n", F.col("at").cast("long").alias("at"),
+        F.unhex(F.md5(F.substr("content", F.col("at") + 1, F.lit(length)))).alias("string"))
+    again = strings.groupBy("string").agg(F.sum("n").alias("times")).filter("times > 1").select("string")
+    return strings.join(again, "string").select("key", F.col("at").alias("from"), F.col("at").alias("to"))
+
+
+def repeated_strings(texts: DataFrame, length: int, common_bytes: int) -> DataFrame:
+    """Where strings start that start elsewhere too: doc_id, text_hash and runs (first and last start).
+
+    `texts` comes from `keyed`.
+    """
+    piece = -(-length // 4)
+    id_type = dict(texts.dtypes)["doc_id"]
+    likely = repeated_windows(texts, byte_units, length, [piece, 2 * piece])
+    places = settle(with_runs(texts, likely, "inner").mapInArrow(
+        _stretches(length, piece), f"doc_id {id_type}, text_hash long, first long, piece long, content binary").withColumn(
+        "key", F.unhex(F.md5("content"))), "stretches")
+    common = places.groupBy("piece", "key").agg(F.first(F.length("content")).alias("size")).groupBy("piece").agg(
+        F.sum("size").alias("size")).filter(F.col("size") > common_bytes).select("piece", F.lit(True).alias("common"))
+    common = settle(common, "common-pieces")
+    distinct = places.groupBy("piece", "key").agg(F.first("content").alias("content"), F.count("*").alias("n"))
+    rare = distinct.join(common, "piece", "left_anti").repartition("piece").sortWithinPartitions("piece")
+    found = rare.select("piece", "key", "content", "n").mapInArrow(
+        _sort_stretches(length), "key binary, from long, to long")
+    if not common.isEmpty():
+        found = found.union(_grouped_strings(distinct.join(common, "piece", "left_semi"), length))
+    found = settle(found, "repeated-starts")
+    spans = places.select("doc_id", "text_hash", "first", "key").join(found, "key").groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.collect_set(F.struct(
+            (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last")))).alias("spans"))
+    return settle(spans.select("doc_id", "text_hash", merged("spans").cast(RUNS).alias("runs")), "runs")
 
 
 def _remove(length: int):
@@ -135,7 +193,7 @@ def _remove(length: int):
     return remove
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else.
 
     Texts are taken as UTF-8; matches don't cross documents, repeats within one
@@ -146,17 +204,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH_BYTES) -> Data
     """
     texts = keyed(docs)
     id_type = dict(docs.dtypes)["doc_id"]
-    likely = repeated_windows(texts, byte_units, length, [-(-length // 4), -(-length // 2)])
-    places = settle(with_runs(texts, likely, "inner").mapInArrow(
-        _regions(length), f"doc_id {id_type}, text_hash long, first long, content binary"), "regions")
-    regions = settle(places.groupBy("content").agg(F.count("*").alias("n")).withColumn(
-        "region", F.monotonically_increasing_id()), "distinct-regions")
-    found = settle(repeated_starts(regions, length), "repeated-starts")
-    by_content = regions.join(found, "region").select("content", "found")
-    shifted = F.transform("found", lambda x: F.struct(
-        (x["first"] + F.col("first")).alias("first"), (x["last"] + F.col("first")).alias("last")))
-    runs = settle(places.join(by_content, "content").select("doc_id", "text_hash", shifted.alias("runs")).groupBy(
-        "doc_id", "text_hash").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs")), "runs")
+    runs = repeated_strings(texts, length, common_bytes)
     return with_runs(texts, runs, "left").mapInArrow(
         _remove(length), f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
