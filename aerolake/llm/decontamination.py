@@ -2,15 +2,14 @@
 
 Distances are edit distances in words (lower case, without punctuation).
 
-1. A passage within the allowed distance of an item must share a run of a few
-   whole words with it (pigeonhole). Such runs give the places where an
-   item-sized window may start; all other places are ruled out exactly.
-2. Windows and items take the CGK random walk, which stutters along a word
-   sequence by random bits and so turns a small edit distance into a small
-   Hamming distance. Samples of the walk's steps are hashed, and equal hashes
-   make a candidate. Walks and samples are repeated until the recall measured on
-   edited copies of the items reaches its target.
-3. Candidates are verified by exact edit distance.
+1. A passage within the allowed distance of an item shares runs of a few whole
+   words with it: one at least (pigeonhole), and the longer the item, the more,
+   since each edit breaks no more runs than a run has words. Stretches of text
+   with fewer of an item's runs are ruled out.
+2. In the stretches that are left, the closest passage is found by exact edit
+   distance.
+
+Neither step guesses, so every passage within the distance is found.
 
 Items are taken in blocks of bounded size, each shipped to all tasks, so the
 benchmark may be of any size.
@@ -27,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm.shared import find_words, join_hashes, mix, packed, table, text_or_empty, window_hashes, word_hashes
+from aerolake.llm.shared import find_words, packed, table, text_or_empty, window_hashes, word_hashes
 
 EDIT_SHARE = 0.15
 LEAST_WORDS = 8
 BLOCK_CHARACTERS = 8_000_000
+MAX_HITS = 1_000_000
+MAX_CELLS = 1_000_000
 _U = np.uint64
 _BITS = 20
 
@@ -47,37 +48,22 @@ def _hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield part.first, word_hashes(part.data, words.starts, words.ends), words.bounds
 
 
-def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Least number of edits from `item` to any beginning of `text`, and the length of the shortest such one."""
-    steps = np.arange(len(text) + 1)
-    row = steps.copy()
-    for i, word in enumerate(item, 1):
-        new = np.empty_like(row)
-        new[0] = i
-        np.minimum(row[1:] + 1, row[:-1] + (text != word), out=new[1:])
-        row = np.minimum.accumulate(new - steps) + steps
-    return int(row.min()), int(row.argmin())
-
-
-def walk(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int, shares: np.ndarray) -> np.ndarray:
-    """Hash sampled steps of the random walks over `lengths` words from each start.
+def closest_passages(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each item (a row of words) the passage of its text with the fewest edits: distance, start and end.
 
-    `shares` places the sampled steps within a walk of twice the length; as a
-    walk moves on every other step, that takes it to its end.
+    Of several such passages the first is taken, and of those the shortest.
     """
-    here, ends = starts.copy(), starts + lengths
-    key = join_hashes(np.full(len(starts), seed, np.uint64), lengths.astype(np.uint64))
-    salt = mix(np.array([seed + 1], np.uint64))[0]
-    sampled = (shares[:, None] * 2 * lengths).astype(np.int64)
-    for step in range(int(sampled.max(initial=-1)) + 1):
-        inside = here < ends
-        seen = np.where(inside, words[np.minimum(here, len(words) - 1)], _U(0))
-        for now in sampled == step:
-            if now.any():
-                key = np.where(now, join_hashes(key, seen), key)
-        # Whether the walk moves on depends on the word and the step alone.
-        here += (mix(seen ^ (salt + _U(step))) & _U(1)).astype(np.int64) & inside
-    return key
+    # A cell holds edits * edit + start, so the least cell has the fewest edits and then the first start.
+    edit = np.int64(1 << 32)
+    start = np.arange(texts.shape[1] + 1)
+    best = np.tile(start, (len(texts), 1))
+    for word in items.T:
+        new = best + edit
+        np.minimum(new[:, 1:], best[:, :-1] + (texts != word[:, None]) * edit, out=new[:, 1:])
+        best = np.minimum.accumulate(new - start * edit, axis=1) + start * edit
+    end = best.argmin(1)
+    least = best[np.arange(len(best)), end]
+    return least // edit, least % edit, end
 
 
 @dataclass
@@ -86,57 +72,28 @@ class Items:
 
     ids: list
     words: list[np.ndarray]
+    lengths: np.ndarray
     edits: np.ndarray
     run: int
+    least_shared: np.ndarray  # how many runs a passage within the allowed distance shares at least
     known: np.ndarray  # which values the low bits of the items' runs take
-    runs: np.ndarray  # hashes of all runs, sorted, with their item and place
+    runs: np.ndarray  # hashes of all runs, sorted, each once for every item that has it
     run_item: np.ndarray
-    run_place: np.ndarray
-    samples: list[np.ndarray]
-    tables: list[tuple[np.ndarray, np.ndarray]]  # for each repetition: sorted hashes and their items
-
-
-def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    out = list(words)
-    for _ in range(edits):
-        at, kind = random.integers(len(out)), random.integers(3)
-        out[at:at + (kind > 0)] = [random.integers(1 << 63)] if kind < 2 else []
-    return np.array(out, np.uint64)
 
 
-def index_items(ids: list, words: list[np.ndarray], edit_share: float, recall: float, n_sampled: int = 4,
-                most_repeats: int = 64) -> Items:
-    edits = np.array([int(edit_share * len(w)) for w in words], np.int64)
+def index_items(ids: list, words: list[np.ndarray], edit_share: float) -> Items:
+    lengths = np.array([len(w) for w in words], np.int64)
+    edits = (edit_share * lengths).astype(np.int64)
     # k edits cut the kept words into at most k + 1 runs.
-    run = min((-(-(len(w) - k) // (k + 1)) for w, k in zip(words, edits)), default=1)
-    pieces = [window_hashes(w, run) for w in words]
+    run = int(np.min(-(-(lengths - edits) // (edits + 1)))) if words else 1
+    pieces = [np.unique(window_hashes(w, run)) for w in words]
     runs = np.concatenate(pieces) if pieces else np.zeros(0, np.uint64)
     item = np.repeat(np.arange(len(words)), [len(p) for p in pieces])
-    place = np.concatenate([np.arange(len(p)) for p in pieces]) if pieces else item
     order = np.argsort(runs, kind="stable")
     known = np.zeros(1 << _BITS, bool)
     known[runs & _U((1 << _BITS) - 1)] = True
-
-    lengths = np.array([len(w) for w in words], np.int64)
-    random = np.random.default_rng(11)
-    trials = random.integers(0, len(words), 500) if words else np.zeros(0, np.int64)
-    copies = [np.append(_edited(words[i], int(edits[i]), random), np.zeros(edits[i], np.uint64)) for i in trials]
-    missed = np.ones(len(trials), bool)
-    samples: list[np.ndarray] = []
-    tables = []
-    while words and len(samples) < most_repeats and missed.mean() > 1 - recall:
-        repeat = len(samples)
-        samples.append(random.random(n_sampled))
-        hashes = walk(*_end_to_end(words), lengths, repeat, samples[-1])
-        order_of = np.argsort(hashes, kind="stable")
-        tables.append((hashes[order_of], order_of))
-        missed &= walk(*_end_to_end(copies), lengths[trials], repeat, samples[-1]) != hashes[trials]
-    return Items(ids, words, edits, run, known, runs[order], item[order], place[order], samples, tables)
-
-
-def _end_to_end(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All pieces in one array, and where each starts."""
-    return np.concatenate(pieces), np.cumsum([0, *map(len, pieces[:-1])])
+    least_shared = np.maximum(1, lengths - run + 1 - run * edits)
+    return Items(ids, words, lengths, edits, run, least_shared, known, runs[order], item[order])
 
 
 def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,46 +103,73 @@ def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + low[owner], owner
 
 
-def _windows(words: np.ndarray, bounds: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of the item-sized windows that can hold an item."""
+def _hits(words: np.ndarray, bounds: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of the items' runs in the texts: row, item and place, for some whole rows at a time."""
     runs = window_hashes(words, items.run)
     at = np.flatnonzero(items.known[runs & _U((1 << _BITS) - 1)])
+    rows = np.searchsorted(bounds, at, "right") - 1
     low, high = np.searchsorted(items.runs, runs[at], "left"), np.searchsorted(items.runs, runs[at], "right")
-    hit, owner = _spread(low, high)
-    at = at[owner]
-    item = items.run_item[hit]
-    row = np.searchsorted(bounds, at, "right") - 1
-    start, edits = at - items.run_place[hit], items.edits[item]
-    starts, owner = _spread(np.maximum(start - edits, bounds[row]), np.minimum(start + edits + 1, bounds[row + 1]))
-    lengths = np.array([len(w) for w in items.words])[item[owner]]
-    return tuple(np.unique(np.stack([starts, lengths]), axis=1))
+    real = (high > low) & (at + items.run <= bounds[rows + 1])
+    at, rows, low, high = at[real], rows[real], low[real], high[real]
+    total = np.concatenate([[0], np.cumsum(high - low)])
+    first = 0
+    while first < len(at):
+        last = int(np.searchsorted(total, total[first] + MAX_HITS, "right")) - 1
+        if last < len(at):
+            last = int(np.searchsorted(rows, rows[last], "left"))
+        last = max(last, int(np.searchsorted(rows, rows[first], "right")))
+        hit, owner = _spread(low[first:last], high[first:last])
+        yield rows[first:last][owner], items.run_item[hit], at[first:last][owner]
+        first = last
+
+
+def _stretches(rows: np.ndarray, item: np.ndarray, at: np.ndarray, bounds: np.ndarray, items: Items):
+    """Row, item, start and end of the stretches of text that share enough runs with an item to hold it."""
+    order = np.lexsort((at, rows, item))
+    rows, item, at = rows[order], item[order], at[order]
+    longest = items.lengths[item] + items.edits[item]
+    first = np.arange(len(at))
+    last = first + items.least_shared[item] - 1
+    fits = last < len(at)
+    first, last = first[fits], last[fits]
+    near = (item[first] == item[last]) & (rows[first] == rows[last]) & (at[last] + items.run - at[first] <= longest[first])
+    first, last = first[near], last[near]
+    rows, item, longest = rows[first], item[first], longest[first]
+    starts = np.maximum(at[last] + items.run - longest, bounds[rows])
+    ends = np.minimum(at[first] + longest, bounds[rows + 1])
+    # Stretches of one item that overlap become one; starts and ends both ascend.
+    new = np.ones(len(first), bool)
+    new[1:] = (item[1:] != item[:-1]) | (rows[1:] != rows[:-1]) | (starts[1:] >= ends[:-1])
+    begins = np.flatnonzero(new)
+    closes = np.flatnonzero(np.append(new[1:], True)[:len(new)])
+    return rows[begins], item[begins], starts[begins], ends[closes]
 
 
 def find_passages(words: np.ndarray, bounds: np.ndarray, items: Items) -> list[tuple[int, int, int, int, int]]:
-    """Row, item, first word, number of words and distance of the best passage of each item in each row."""
+    """Row, item, first word, number of words and distance of the closest passage of each item in each row."""
     if not len(words) or not items.words:
         return []
-    starts, lengths = _windows(words, bounds, items)
-    if not len(starts):
-        return []
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    pairs = []
-    for repeat, (shares, (hashes, which)) in enumerate(zip(items.samples, items.tables)):
-        keys = walk(words, starts, lengths, repeat, shares)
-        hit, owner = _spread(np.searchsorted(hashes, keys, "left"), np.searchsorted(hashes, keys, "right"))
-        pairs.append(which[hit] * len(starts) + owner)
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for pair in np.unique(np.concatenate(pairs)).tolist():
-        item, place = divmod(pair, len(starts))
-        row, start = int(rows[place]), int(starts[place])
-        known = best.get((row, item))
-        if known and known[0] == 0:
-            continue
-        most = int(items.edits[item])
-        end = min(start + len(items.words[item]) + most, bounds[row + 1])
-        distance, n = edit_distance(items.words[item], words[start:end])
-        if distance <= most and (known is None or distance < known[0]):
-            best[row, item] = (distance, start - int(bounds[row]), n)
+    for hits in _hits(words, bounds, items):
+        rows, item, starts, ends = _stretches(*hits, bounds, items)
+        widths, lengths = ends - starts, items.lengths[item]
+        order = np.lexsort((-widths, lengths))
+        ascending = lengths[order]
+        at = 0
+        while at < len(order):
+            # Items of one length are compared together, the widest stretches first.
+            width, same = int(widths[order[at]]), int(np.searchsorted(ascending, ascending[at], "right"))
+            some = order[at:min(same, at + max(1, MAX_CELLS // width))]
+            at += len(some)
+            place = starts[some, None] + np.arange(width)
+            # What follows a stretch is blanked out; no passage gets closer by taking it in.
+            texts = np.where(place < ends[some, None], words[np.minimum(place, len(words) - 1)], _U(0))
+            distances, begins, stops = closest_passages(np.stack([items.words[i] for i in item[some]]), texts)
+            for i in np.flatnonzero(distances <= items.edits[item[some]]):
+                row = int(rows[some[i]])
+                found = (int(distances[i]), int(starts[some[i]] + begins[i] - bounds[row]), int(stops[i] - begins[i]))
+                key = row, int(item[some[i]])
+                best[key] = min(best.get(key, found), found)
     return sorted((row, item, start, n, distance) for (row, item), (distance, start, n) in best.items())
 
 
@@ -225,8 +209,8 @@ def _long_enough(ids: list, texts: list[str], least_words: int) -> tuple[list, l
     return [ids[i] for i in chosen], [words[i].copy() for i in chosen]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, recall: float = 0.99,
-               least_words: int = LEAST_WORDS, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, least_words: int = LEAST_WORDS,
+               block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """Benchmark items (item_id, text) that occur in documents with edits to at most `edit_share` of their words.
 
     Returns a row for each document and item found in it: doc_id, item_id,
@@ -238,7 +222,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     id_type = pa.string() if types[1] == "string" else pa.int64()
     texts = docs.select("doc_id", normalised(text_or_empty()).alias("_text"))
     schema = f"doc_id {types[0]}, item_id {types[1]}, start_word long, n_words long, distance long"
-    found = [texts.mapInArrow(_search(index_items(ids, words, edit_share, recall), id_type), schema)
+    found = [texts.mapInArrow(_search(index_items(ids, words, edit_share), id_type), schema)
              for ids, words in _blocks(benchmark, least_words, block_characters)]
     return reduce(DataFrame.unionAll, found)
 

@@ -10,7 +10,7 @@ import re
 import numpy as np
 
 from aerolake.llm.chat_format import format_conversations, formatting_digest
-from aerolake.llm.decontamination import find_leaks, without_leaks
+from aerolake.llm.decontamination import find_leaks, find_passages, index_items, without_leaks
 from aerolake.llm.quality_classifier import fit_network, fit_quality, keep_good, score_quality
 from aerolake.llm.quality_rules import apply_quality_rules
 from aerolake.llm.secret_scan import find_secrets, scan_secrets
@@ -92,13 +92,53 @@ def test_benchmark_passages(spark, docs, no_docs):
         rows.append((i, f"{sentence(i, 70)} {' '.join(words)} {sentence(i + 50, 30)}"))
     leaky = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(leaky, benchmark).collect()}
-    assert all(a == b for a, b in found) and len(found) >= 38
+    assert all(a == b for a, b in found) and len(found) == 40
     in_blocks = {(r.doc_id, r.item_id) for r in find_leaks(leaky, benchmark, block_characters=900).collect()}
-    assert len(in_blocks) >= 38
+    assert len(in_blocks) == 40
     assert find_leaks(docs, benchmark).count() == 0 and without_leaks(docs, benchmark).count() == docs.count()
     assert find_leaks(no_docs, benchmark).count() == 0 and find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_passages_with_the_most_edits_allowed(spark):
+    items = [(i, sentence(2000 + i, n)) for i, n in enumerate([400] * 12 + [15, 20, 38, 150, 900])]
+    rows = []
+    for i, text in items:
+        words = text.split()
+        n, k = len(words), int(0.15 * len(words))
+        for at in (int((j + 0.5) * n / k) for j in reversed(range(k))):
+            words[at:at + (at % 3 > 0)] = [f"edit{at}"] if at % 3 < 2 else []
+        rows.append((i, f"{sentence(i, 70)} {' '.join(words)} {sentence(i + 50, 30)}"))
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                       spark.createDataFrame(items + [(99, sentence(99, 8))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in items]
+
+
+def test_passages_are_the_closest_ones():
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    random = np.random.default_rng(5)
+    for most in (1, 3, 50):
+        words = [random.integers(1, 1 + most * 2, n).astype(np.uint64) for n in (8, 8, 11, 14)]
+        rows = [random.integers(1, 1 + most * 2, n).astype(np.uint64) for n in (0, 5, 30, 12)]
+        rows += [np.concatenate([rows[1], np.delete(w, 4), rows[1]]) for w in words]
+        bounds = np.cumsum([0, *map(len, rows)])
+        wanted = []
+        for row, text in enumerate(rows):
+            for item, own in enumerate(words):
+                passages = [(edits(own, text[a:b]), a, b - a) for a in range(len(text)) for b in range(a + 1, len(text) + 1)
+                            if abs(b - a - len(own)) <= 2]
+                distance, start, n = min(passages, default=(99, 0, 0))
+                if distance <= int(0.15 * len(own)):
+                    wanted.append((row, item, start, n, distance))
+        assert find_passages(np.concatenate(rows), bounds, index_items([0, 1, 2, 3], words, 0.15)) == wanted
+
+
 def test_chat_formatting(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> é <s>"), (1, 1, "assistant", "<\\/s> é <s>"),
