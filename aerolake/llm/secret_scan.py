@@ -4,10 +4,13 @@ Patterns alone report assignments, access keys and long hexadecimal runs. On top
 of them, base64 and hexadecimal runs are decoded, and a run is reported as a key
 or a token only if its inside has the right structure:
 
-- `der_key`: DER, whose nested lengths add up to exactly the decoded bytes, with
+- `der_key`: DER, whose nested lengths add up to exactly the length it states, with
   the integers and object identifiers of a private or public key;
-- `ssh_key`: length-prefixed fields of an OpenSSH key that end with the data;
+- `ssh_key`: length-prefixed fields of an OpenSSH key that end with a line;
 - `jwt`: three base64url parts whose first is a JSON header naming an algorithm.
+
+Base64 may be wrapped, indented, or part of a string literal with written-out line
+breaks. A key ends where its own structure says, whatever the next line holds.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,9 +36,13 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-#: Base64 of a DER sequence begins with M, that of an OpenSSH key with its magic words; lines may be wrapped.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]|b3BlbnNzaC1rZXktdjE|AAAA[A-Z])[A-Za-z0-9+/]{14,}"
-                     r"(?:\r?\n[A-Za-z0-9+/]{4,})*={0,2}")
+#: Base64 of a DER sequence begins with M, that of an OpenSSH key with its magic words.
+_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))"
+                        r"(?:M[A-P]|b3BlbnNzaC1rZXktdjE|AAAA[A-Z])[A-Za-z0-9+/]{14,}")
+_LINE = re.compile(r"([A-Za-z0-9+/]+)((?:\r?\n|(?:\\+r)?\\+n)[ \t]*(?=[A-Za-z0-9+/]))?")
+_PADDING = re.compile("={0,2}")
+_SSH_TYPE = re.compile(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+")
+_SSH_MAGIC = b"openssh-key-v1\0"
 _HEX_DER = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{30,}")
 _SEQUENCE, _INTEGER, _OBJECT_ID, _BITS, _BYTES = 0x30, 0x02, 0x06, 0x03, 0x04
 _MIN_ASSIGNED = 12
@@ -76,22 +84,73 @@ def is_der_key(data: bytes) -> bool:
     return tags == [_INTEGER, _INTEGER] and len(members[0][1]) >= 64
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Is this an OpenSSH private key, or a public key whose fields end with the data?"""
-    if data.startswith(b"openssh-key-v1\0"):
-        data, fields = data[15:], 3
-    else:
-        fields = 0
-    parts = []
-    while data and (not fields or len(parts) < fields):
-        size = int.from_bytes(data[:4], "big")
-        if len(data) < 4 or size > len(data) - 4:
-            return False
-        parts.append(data[4:4 + size])
-        data = data[4 + size:]
-    if fields:
-        return len(parts) == fields and len(data) > 4
-    return len(parts) >= 2 and re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", parts[0]) is not None
+class Base64Lines:
+    """Bytes of the base64 lines from a place in a text on, read only as far as asked for."""
+
+    def __init__(self, text: str, start: int):
+        self._text = text
+        self._next: int | None = start
+        self._lines: list[str] = []
+        self._starts: list[int] = []
+        self._counts = [0]  # digits before each line, and in all lines
+
+    def read(self, size: int) -> bytes:
+        """The first `size` bytes, or all if there are fewer."""
+        wanted = -(-size * 4 // 3)
+        while self._next is not None and self._counts[-1] < wanted:
+            line = _LINE.match(self._text, self._next)
+            self._lines.append(line[1])
+            self._starts.append(line.start())
+            self._counts.append(self._counts[-1] + len(line[1]))
+            self._next = line.end() if line[2] else None
+        digits = "".join(self._lines)[:wanted]
+        digits = digits[:len(digits) - (len(digits) % 4 == 1)]
+        return base64.b64decode(digits + "=" * (-len(digits) % 4))[:size]
+
+    def end(self, size: int) -> tuple[int, bool]:
+        """Where the first `size` bytes (read before) end in the text, padding included, and whether a line ends there."""
+        digits = -(-size * 4 // 3)
+        line = bisect_left(self._counts, digits) - 1
+        at = self._starts[line] + digits - self._counts[line]
+        return _PADDING.match(self._text, at).end(), digits == self._counts[line + 1]
+
+
+def der_key_size(data: Base64Lines, most: int) -> int:
+    """Bytes of the DER key that `data` begins with, 0 if there is none of at most that many."""
+    head = data.read(6)
+    width = head[1] & 0x7F if head[1] >= 0x80 else 0
+    size = 2 + width + (int.from_bytes(head[2:2 + width], "big") if width else head[1])
+    return size if width <= 4 and size <= most and is_der_key(data.read(size)) else 0
+
+
+def _field_end(data: Base64Lines, at: int) -> int:
+    """End of the length-prefixed field at `at`, 0 if the data ends before."""
+    size = data.read(at + 4)[at:]
+    end = at + 4 + int.from_bytes(size, "big")
+    return end if len(size) == 4 and len(data.read(end)) == end else 0
+
+
+def ssh_key_size(data: Base64Lines, most: int) -> int:
+    """Bytes of the OpenSSH private or public key that `data` begins with, 0 if there is none."""
+    if data.read(len(_SSH_MAGIC)) != _SSH_MAGIC:
+        at = _field_end(data, 0)
+        if not at or not _SSH_TYPE.fullmatch(data.read(at)[4:]):
+            return 0
+        while at := _field_end(data, at):
+            if data.end(at)[1]:
+                return at
+        return 0
+    at = len(_SSH_MAGIC)
+    for _ in range(3):  # cipher, key derivation and its options
+        at = _field_end(data, at)
+        if not at:
+            return 0
+    at += 4  # the number of keys, always one
+    public = _field_end(data, at)
+    private = public and _field_end(data, public)
+    # A key that was cut off is a secret as well.
+    size = private or len(data.read(most))
+    return size if size > at else 0
 
 
 def is_signed_token(text: str) -> bool:
@@ -103,10 +162,16 @@ def is_signed_token(text: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
-def _decoded(run: str) -> bytes:
-    digits = re.sub(r"[\r\n=]", "", run)
-    digits = digits[:len(digits) - (len(digits) % 4 == 1)]
-    return base64.b64decode(digits + "=" * (-len(digits) % 4))
+def _find_keys(text: str) -> Iterator[tuple[int, int, int]]:
+    done = 0
+    for m in _KEY_START.finditer(text):
+        if m.start() < done:
+            continue
+        data, most = Base64Lines(text, m.start()), len(text) - m.start()
+        kind, size = (3, der_key_size(data, most)) if m[0][0] == "M" else (4, ssh_key_size(data, most))
+        if size:
+            done = data.end(size)[0]
+            yield m.start(), kind, done
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -116,12 +181,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         spans += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= _MIN_ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    for m in _BASE64.finditer(text):
-        data = _decoded(m[0])
-        if is_der_key(data):
-            spans.append((m.start(), 3, m.end()))
-        elif is_ssh_key(data):
-            spans.append((m.start(), 4, m.end()))
+    spans += _find_keys(text)
     for m in _HEX_DER.finditer(text):
         if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
             spans.append((m.start(), 3, m.end()))

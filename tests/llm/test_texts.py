@@ -81,6 +81,29 @@ def test_secrets(docs, texts, no_docs):
     assert scan_secrets(no_docs).count() == 0
 
 
+def test_keys_end_where_their_structure_says():
+    # All of these are made up for the test; none is a real key.
+    numbers = der(0x30, der(2, b"\0" + bytes(range(1, 250)) + b"1234567") + der(2, b"\1\0\1"))
+    rsa = der(0x30, der(0x30, der(6, b"*\x86H\x86\xf7\r\1\1\1") + b"\5\0") + der(3, b"\0" + numbers))
+    ed25519 = der(0x30, der(2, b"\0") + der(0x30, der(6, b"+ep")) + der(4, der(4, bytes(range(32)))))
+    field = lambda content: len(content).to_bytes(4, "big") + content
+    ssh = field(b"ssh-ed25519") + field(bytes(range(32)))
+    private = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(ssh) + field(bytes(120))
+    found = lambda text: [(k, text[a:b]) for a, k, b in find_secrets(text) if k > 2]
+    assert len(rsa) % 3 == len(ed25519) % 3 == 0  # no padding
+    for key, kind in ((rsa, 3), (ed25519, 3), (ssh, 4), (private, 4)):
+        whole = base64.b64encode(key).decode()
+        lines = [whole[i:i + 64] for i in range(0, len(whole), 64)]
+        for new_line in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n"):
+            for text in (whole, new_line.join(lines)):
+                assert found(f"key:{new_line}{text}{new_line}name: x") == [(kind, text)]
+                assert found(f"{text}{new_line}{text}{new_line}end") == [(kind, text)] * 2
+                assert found(f"Misunderstandings{new_line}{text}") == [(kind, text)]
+    short = der(0x30, der(2, b"\0") + der(0x30, der(6, b"+ep")) + der(4, der(4, bytes(range(33)))))
+    text = base64.b64encode(short).decode()
+    assert text.endswith("==") and found(f"{text[:-3]}\n{text[-3:]}\nname") == [(3, f"{text[:-3]}\n{text[-3:]}")]
+
+
 def test_benchmark_passages(spark, docs, no_docs):
     items = [(i, sentence(1000 + i, 20 + i).capitalize() + ".") for i in range(40)] + [(90, None), (91, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
