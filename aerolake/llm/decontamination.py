@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.repeats import keyed
 from aerolake.llm.shared import find_words, packed, table, text_or_empty, window_hashes, word_hashes
 
 EDIT_SHARE = 0.15
@@ -176,15 +177,16 @@ def find_passages(words: np.ndarray, bounds: np.ndarray, items: Items) -> list[t
 def _search(items: Items, id_type: pa.DataType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, words, bounds in _hashes(batch.column(1)):
+            for first, words, bounds in _hashes(batch.column(2)):
                 found = find_passages(words, bounds, items)
                 if found:
                     rows, which, starts, counts, distances = zip(*found)
+                    at = pa.array([first + r for r in rows])
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array([first + r for r in rows])),
+                        [batch.column(0).take(at), batch.column(1).take(at),
                          pa.array([items.ids[i] for i in which], id_type), pa.array(starts, pa.int64()),
                          pa.array(counts, pa.int64()), pa.array(distances, pa.int64())],
-                        ["doc_id", "item_id", "start_word", "n_words", "distance"])
+                        ["doc_id", "text_hash", "item_id", "start_word", "n_words", "distance"])
 
     return search
 
@@ -209,6 +211,18 @@ def _long_enough(ids: list, texts: list[str], least_words: int) -> tuple[list, l
     return [ids[i] for i in chosen], [words[i].copy() for i in chosen]
 
 
+def _find_keyed(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, least_words: int = LEAST_WORDS,
+                block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+    """What `find_leaks` returns, and the text_hash that tells documents with the same id apart."""
+    types = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
+    id_type = pa.string() if types[1] == "string" else pa.int64()
+    texts = keyed(docs).select("doc_id", "text_hash", normalised(F.col("text")).alias("_text"))
+    schema = f"doc_id {types[0]}, text_hash long, item_id {types[1]}, start_word long, n_words long, distance long"
+    found = [texts.mapInArrow(_search(index_items(ids, words, edit_share), id_type), schema)
+             for ids, words in _blocks(benchmark, least_words, block_characters)]
+    return reduce(DataFrame.unionAll, found)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, least_words: int = LEAST_WORDS,
                block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """Benchmark items (item_id, text) that occur in documents with edits to at most `edit_share` of their words.
@@ -218,19 +232,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     `least_words` words are too common to mean anything and are not searched
     for. Null and empty texts hold nothing; repeated rows are searched each.
     """
-    types = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
-    id_type = pa.string() if types[1] == "string" else pa.int64()
-    texts = docs.select("doc_id", normalised(text_or_empty()).alias("_text"))
-    schema = f"doc_id {types[0]}, item_id {types[1]}, start_word long, n_words long, distance long"
-    found = [texts.mapInArrow(_search(index_items(ids, words, edit_share), id_type), schema)
-             for ids, words in _blocks(benchmark, least_words, block_characters)]
-    return reduce(DataFrame.unionAll, found)
+    return _find_keyed(docs, benchmark, edit_share, least_words, block_characters).drop("text_hash")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = find_leaks(docs, benchmark, **options).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    """The documents that hold no benchmark item; others that share the id of one that does (or have none) stay."""
+    leaks = _find_keyed(docs, benchmark, **options).select(
+        F.col("doc_id").alias("_leak"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(leaks, (F.xxhash64(text_or_empty()) == leaks["_hash"]) & docs["doc_id"].eqNullSafe(leaks["_leak"]),
+                     "left_anti")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,6 +174,14 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     to their own doc_id. Repeated rows are copies of each other. Rows without a
     doc_id take part; a class of nothing else has a null class_id.
     """
+    return _classes(docs, threshold, recall).select("doc_id", "class_id", "copy_of", "n_links")
+
+
+def _classes(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.999) -> DataFrame:
+    """What `join_similar` returns, the key of each text, and whether the row stands for its class (`leads`).
+
+    The rows that lead have the least doc_id of their class and all the same text.
+    """
     bands, rows = choose_bands(threshold, recall)
     keyed = docs.select("doc_id", _text_key().alias("key"), "text")
     id_type = dict(docs.dtypes)["doc_id"]
@@ -218,20 +226,27 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
         "key", "copy_of", F.coalesce("root", "key").alias("root"),
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"))
     described = settle(described, "described")
-    classes = described.groupBy("root").agg(F.min("copy_of").alias("class_id"))
+    # Ids may be missing or shared by different texts, so the text's key decides between equal ones.
+    first = F.min(F.struct(F.col("copy_of").isNull(), "copy_of", "key"))
+    classes = described.groupBy("root").agg(F.min("copy_of").alias("class_id"), first["key"].alias("class_key"))
     described = described.join(classes, "root").drop("root")
     alone = F.col("n_shingles") == 0
     return signed.select("doc_id", "key", "n_shingles").join(described, "key", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("copy_of")).alias("copy_of"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "key",
+        (alone | (F.col("key") == F.col("class_key")) & F.col("doc_id").eqNullSafe(F.col("copy_of"))).alias("leads"))
 
 
 def keep_one_each(docs: DataFrame, **options) -> DataFrame:
-    """One document of each class of near duplicates, the one with the least doc_id, with all its columns."""
-    kept = join_similar(docs, **options).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each class of near duplicates, the one with the least doc_id, with all its columns.
+
+    A class without ids keeps one document too.
+    """
+    kept = _classes(docs, **options).filter("leads").select(
+        F.col("doc_id").alias("_kept"), F.col("key").alias("_key")).distinct()
+    return docs.join(kept, (_text_key() == kept["_key"]) & docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi") \
+        .dropDuplicates(["doc_id", "text"])
 
 
 def shingle_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,15 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert find_leaks(no_docs, benchmark).count() == 0 and find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_only_documents_with_a_passage_are_removed(spark):
+    item = sentence(3000, 30)
+    rows = [(i, f"{sentence(k, 40)}{' ' + item if leaky else ''}")
+            for k, (i, leaky) in enumerate([(None, True), (None, False), (1, True), (1, False), (2, False)])]
+    kept = without_leaks(spark.createDataFrame([*rows, (None, None)], "doc_id long, text string"),
+                         spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([rows[1], rows[3], rows[4], (None, None)], key=repr)
+
+
 def test_long_passages_with_the_most_edits_allowed(spark):
     items = [(i, sentence(2000 + i, n)) for i, n in enumerate([400] * 12 + [15, 20, 38, 150, 900])]
     rows = []
