@@ -52,26 +52,30 @@ class WordEncoder:
     text's ids are those of its words, one after the other. At most `max_words`
     words are remembered (about 200 bytes each); beyond that the later half is
     forgotten, since common words are met early.
+
+    The name of a special token in a text gives that token, as the tokenizer has
+    it by default; with `escape_special` it is ordinary text.
     """
 
-    _loaded: dict[str, "WordEncoder"] = {}
+    _loaded: dict[tuple[str, bool], "WordEncoder"] = {}
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, escape_special: bool = False, max_words: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
+        self._tokenizer.encode_special_tokens = escape_special
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
         self._words = re.compile(WORD_PATTERN)
 
     @classmethod
-    def load(cls, path: str) -> "WordEncoder":
+    def load(cls, path: str, escape_special: bool = False) -> "WordEncoder":
         """The encoder of this Python process for a tokenizer file."""
-        if path not in cls._loaded:
-            cls._loaded[path] = cls(path)
-        return cls._loaded[path]
+        key = path, escape_special
+        if key not in cls._loaded:
+            cls._loaded[key] = cls(path, escape_special)
+        return cls._loaded[key]
 
     def encode(self, text: str) -> bytes:
         words = self._words.findall(text)
@@ -157,12 +161,12 @@ class ShardReader:
             at = last + 1
 
 
-def _writing(folder: str, tokenizer: str, end_id: int) -> Callable:
+def _writing(folder: str, tokenizer: str, end_id: int, escape_special: bool) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        encoder = WordEncoder.load(tokenizer)
+        encoder = WordEncoder.load(tokenizer, escape_special)
         end = np.array([end_id], ID_TYPE).tobytes()
         files, base = pafs.FileSystem.from_uri(folder)
         shard = TaskContext.get().partitionId()
@@ -182,7 +186,7 @@ def _writing(folder: str, tokenizer: str, end_id: int) -> Callable:
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID,
-                 order_by: Sequence[str] = ("doc_id", "text")) -> None:
+                 order_by: Sequence[str] = ("doc_id", "text"), escape_special: bool = False) -> None:
     """Encode every whole text and write shards and their list to a new `folder`, in the order of some columns.
 
     `tokenizer` is the path of a tokenizer file (see `WordEncoder`), found on
@@ -194,7 +198,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     order = [F.col(c) for c in order_by]
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _writing(folder, tokenizer, end_id),
+        _writing(folder, tokenizer, end_id, escape_special),
         "shard int, name string, n_docs long, n_tokens long, least_id long, greatest_id long",
     ).write.parquet(f"{folder}/{_LIST}")
 

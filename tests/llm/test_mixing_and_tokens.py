@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aerolake.llm.source_mixing import curriculum, plan_mix
-from aerolake.llm.token_shards import read_tokens, write_tokens
+from aerolake.llm.token_shards import WordEncoder, read_tokens, write_tokens
 from tests.llm.conftest import sentence
 
 
@@ -54,6 +54,16 @@ def test_tokens_round_trip(spark, docs, texts, no_docs):
     assert read_tokens(spark, f"{folder}/none").count() == 0
 
 
+def test_names_of_special_tokens():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up text that holds the tokenizer's own control strings.
+    text = "one<|endoftext|>two <|startoftext|> <|ENDOFTEXT|>"
+    ids = np.frombuffer(WordEncoder.load(path).encode(text), "<u4").tolist()
+    assert ids == tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids and 49407 in ids
+    assert not {49406, 49407} & set(np.frombuffer(WordEncoder.load(path, escape_special=True).encode(text), "<u4").tolist())
+
+
 def test_pipeline(spark, sf0001):
     pytest.importorskip("tokenizers")
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
