@@ -35,6 +35,19 @@ def test_mix_of_odd_rows(docs, texts, no_docs):
     assert plan_mix(no_docs).count() == 0 and curriculum(no_docs).count() == 0
 
 
+def test_training_order_without_ids_and_with_clashing_names(spark):
+    # Two sources without any ids, told apart by an extra column that has the name of a helper's column.
+    rows = [(None, sentence(i, 30), "ab"[i % 2], i) for i in range(60)]
+    rows += [(None, "", "a", 98), (None, None, "b", 99)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, position long")
+    planned = {r.source: r.taken for r in plan_mix(docs).groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    ordered = curriculum(docs)
+    assert ordered.columns == docs.columns
+    taken = {r.source: 30 * r["count"] for r in ordered.groupBy("source").count().collect()}
+    assert taken == planned
+    assert set(map(tuple, ordered.collect())) <= set(rows)
+
+
 def test_tokens_round_trip(spark, docs, texts, no_docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
