@@ -6,8 +6,9 @@ chunks of a document are combined into one probability. A filter of eight bytes
 is applied as four table lookups of byte pairs, so scoring is a few numpy calls
 for many documents at once.
 
-The network is fitted on a bounded sample of labelled documents, of which it
-sees a bounded random stretch each round. Scoring always covers whole texts.
+The network is fitted on a bounded sample of labelled documents. Each round it sees
+one stretch of every text, taken from a set that is spread over the whole text.
+Scoring always covers whole texts.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from aerolake.llm.shared import Packed, packed, table
+from aerolake.llm.shared import Packed, packed, table, text_or_empty, unused_name
 
 WIDTH = 8  # bytes that a filter sees; even
 HALF_CHUNK = 128
+STRETCH = 24 * HALF_CHUNK  # characters of a text that one round of fitting sees
+ROUNDS = 24
 HELD_OUT_OF = 3
 HELD_OUT_REMAINDER = 1
 
@@ -85,11 +88,11 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(sums @ self._network.output + self._network.output_bias, -30, 30)))
 
 
-def fit_network(texts: list[bytes], labels: np.ndarray, n_filters: int = 16, rounds: int = 24, most_steps: int = 1_200,
-                crop: int = 24 * HALF_CHUNK, batch: int = 32, rate: float = 0.01, seed: int = 7) -> Network:
-    """Fit by Adam on the logistic loss; each round sees one stretch of at most `crop` bytes of each text.
+def fit_network(texts: list[list[bytes]], labels: np.ndarray, n_filters: int = 16, rounds: int = ROUNDS,
+                most_steps: int = 1_200, batch: int = 32, rate: float = 0.01, seed: int = 7) -> Network:
+    """Fit by Adam on the logistic loss; each round sees one random stretch of each text.
 
-    `batch` texts make a step; fitting ends after `rounds` rounds or `most_steps` steps.
+    `texts` holds the stretches of each text, one at least. `batch` texts make a step; fitting ends after `rounds` rounds or `most_steps` steps.
     """
     random = np.random.default_rng(seed)
     share = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.99
@@ -105,7 +108,8 @@ def fit_network(texts: list[bytes], labels: np.ndarray, n_filters: int = 16, rou
             order = random.permutation(len(texts))
             for a in range(0, len(order), batch)[:total - step]:
                 chosen = order[a:a + batch]
-                slopes = _slopes(weights, [_cut(texts[i], crop, random) for i in chosen], labels[chosen])
+                seen = [texts[i][random.integers(len(texts[i]))] for i in chosen]
+                slopes = _slopes(weights, seen, labels[chosen])
                 step += 1
                 for k, g in slopes.items():
                     m, v = moments[k]
@@ -116,11 +120,6 @@ def fit_network(texts: list[bytes], labels: np.ndarray, n_filters: int = 16, rou
     return Network(weights["filters"], weights["bias"], weights["output"], float(weights["output_bias"][0]))
 
 
-def _cut(text: bytes, crop: int, random: np.random.Generator) -> bytes:
-    start = random.integers(0, len(text) - crop + 1) if len(text) > crop else 0
-    return text[start:start + crop]
-
-
 def _slopes(weights: dict[str, np.ndarray], texts: list[bytes], labels: np.ndarray) -> dict[str, np.ndarray]:
     """Mean gradient of the loss; only the winning place of each filter in a half chunk gets any."""
     filters, output = weights["filters"], weights["output"]
@@ -167,26 +166,40 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % HELD_OUT_OF == HELD_OUT_REMAINDER
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, longest: int = 30_000) -> Network:
-    """Fit on at most `sample_rows` labelled documents of at most `longest` characters, drawn by a hash of their ids.
+def stretches(text: Column, most: int = ROUNDS) -> Column:
+    """Up to `most` stretches of a text, spread evenly over it; together they are the whole text if they can be."""
+    spare = F.greatest(F.length(text) - STRETCH, F.lit(0))
+    last = F.least(F.ceil(spare / STRETCH), F.lit(most - 1)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(
+        text, F.floor(spare * i / F.greatest(last, F.lit(1))).cast("int") + 1, F.lit(STRETCH)))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000) -> Network:
+    """Fit on at most `sample_rows` labelled ids, drawn by a hash, and the texts that `docs` has for them.
 
     Held-out documents and null labels are never used. Without labels of both
-    kinds the network gives every text the share of label 1 (0.99 at most).
+    kinds the network gives every text the share of label 1 (0.99 at most). A null
+    text counts as empty.
     """
     usable = labels.filter(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select(
         F.col("doc_id").alias("_id"), F.col("quality").alias("_label"))
-    sample = docs.select("doc_id", "text").filter(F.length("text") <= longest).join(usable, F.col("doc_id") == F.col("_id"))
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_rows).select("text", "_label").collect()
-    return fit_network([row["text"].encode() for row in rows], np.array([row["_label"] for row in rows], np.float32))
+    present = usable.join(docs.select("doc_id"), F.col("_id") == F.col("doc_id"), "left_semi")
+    chosen = present.orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample_rows)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    # Repeated ids give more rows than were chosen, so the bound is set once more.
+    rows = texts.select("doc_id", "_label", stretches(text_or_empty()).alias("_seen")).orderBy(
+        F.xxhash64("doc_id"), "doc_id", "_label", F.xxhash64("_seen")).limit(sample_rows).collect()
+    return fit_network([[s.encode() for s in row["_seen"]] for row in rows],
+                       np.array([row["_label"] for row in rows], np.float32))
 
 
-def score_quality(docs: DataFrame, network: Network) -> DataFrame:
-    """Add `score`, the probability that a text is good, to the columns of `docs`.
+def score_quality(docs: DataFrame, network: Network, score_column: str = "score") -> DataFrame:
+    """Add the probability that a text is good to the columns of `docs`, under the name `score_column`.
 
-    Null and empty texts are scored as a text without bytes. An existing column
-    `score` is replaced.
+    Null and empty texts are scored as a text without bytes. An existing column of
+    that name is replaced.
     """
-    kept = docs.drop("score")
+    kept = docs.drop(score_column)
     columns = kept.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,14 +207,18 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
         for batch in batches:
             scores = [scorer.scores(part) for part in packed(batch.column(columns.index("text")), 1 << 20)]
             scores = np.concatenate(scores) if scores else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores.astype(np.float64))], [*columns, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores.astype(np.float64))], [*columns, score_column])
 
-    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
+    return kept.mapInArrow(score, StructType([*kept.schema.fields, StructField(score_column, DoubleType())]))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents whose score is at least `least`, with their own columns."""
-    return score_quality(docs, fit_quality(docs, labels)).filter(F.col("score") >= least).select(docs.columns)
+    """The documents whose score is at least `least`, with all their own columns unchanged.
+
+    A null or empty text stays or goes as a text without bytes would.
+    """
+    score = unused_name(docs, "score")
+    return score_quality(docs, fit_quality(docs, labels), score).filter(F.col(score) >= least).drop(score)
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

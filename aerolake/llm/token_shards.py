@@ -19,6 +19,7 @@ import os
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
@@ -50,8 +51,8 @@ class WordEncoder:
 
     For tokenizers that drop white space and never join words across it: there a
     text's ids are those of its words, one after the other. At most `max_words`
-    words are remembered (about 200 bytes each); beyond that the later half is
-    forgotten, since common words are met early.
+    words are remembered from text to text (about 200 bytes each); beyond that the
+    later half is forgotten, since common words are met early.
 
     The name of a special token in a text gives that token, as the tokenizer has
     it by default; with `escape_special` it is ordinary text.
@@ -80,14 +81,16 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         words = self._words.findall(text)
         known = self._known
-        new = [word for word in set(words) if word not in known]
-        if new:
-            if len(known) + len(new) > self._max_words:
-                known = self._known = dict(islice(known.items(), self._max_words // 2))
-                new = [word for word in set(words) if word not in known]
+        try:
+            return b"".join(map(known.__getitem__, words))
+        except KeyError:
+            new = [word for word in set(words) if word not in known]
             for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, ID_TYPE).tobytes()
-        return b"".join(map(known.__getitem__, words))
+                known[word] = array("I", encoding.ids).tobytes()
+            ids = b"".join(map(known.__getitem__, words))
+            if len(known) > self._max_words:
+                self._known = dict(islice(known.items(), self._max_words // 2))
+            return ids
 
 
 class ShardWriter:
@@ -186,16 +189,17 @@ def _writing(folder: str, tokenizer: str, end_id: int, escape_special: bool) ->
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID,
-                 order_by: Sequence[str] = ("doc_id", "text"), escape_special: bool = False) -> None:
+                 order_by: Sequence[str] = ("doc_id",), escape_special: bool = False) -> None:
     """Encode every whole text and write shards and their list to a new `folder`, in the order of some columns.
 
     `tokenizer` is the path of a tokenizer file (see `WordEncoder`), found on
     every machine. Each document ends with `end_id`. A null or empty text is
-    that id alone. Null ids come first; rows with equal ids are all written.
+    that id alone. Null ids come first. Rows that are equal in these columns are all
+    written, ordered by a hash of their text.
     """
     files, base = pafs.FileSystem.from_uri(folder)
     files.create_dir(base)
-    order = [F.col(c) for c in order_by]
+    order = [*map(F.col, order_by), F.xxhash64("text")]
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _writing(folder, tokenizer, end_id, escape_special),

@@ -8,10 +8,11 @@ import json
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from aerolake.llm.chat_format import format_conversations, formatting_digest
 from aerolake.llm.decontamination import find_leaks, find_passages, index_items, without_leaks
-from aerolake.llm.quality_classifier import fit_network, fit_quality, keep_good, score_quality
+from aerolake.llm.quality_classifier import STRETCH, fit_network, fit_quality, keep_good, score_quality, stretches
 from aerolake.llm.quality_rules import apply_quality_rules
 from aerolake.llm.secret_scan import find_secrets, scan_secrets
 from tests.llm.conftest import sentence
@@ -54,10 +55,27 @@ def test_classifier_learns_and_scores_whole_texts(spark, docs, texts, no_docs):
     assert np.mean([(scored[i] >= 0.5) == (i % 3 > 0) for i in range(240)]) > 0.95
     odd = score_quality(docs, network)
     assert odd.count() == len(texts) and odd.where("score BETWEEN 0 AND 1").count() == len(texts)
-    assert keep_good(docs, labels).columns == docs.columns
+    # Documents with a column named score keep its values.
+    kept = keep_good(docs, labels)
+    assert kept.columns == docs.columns and {r.score for r in kept.collect()} <= {"x", None}
+    assert keep_good(no_docs, labels).count() == 0
     assert score_quality(no_docs, fit_network([], np.zeros(0, np.float32))).count() == 0
 
 
+def test_stretches_cover_texts(spark):
+    def seen(text: str) -> list[str]:
+        return spark.createDataFrame([(text,)], "text string").select(stretches(F.col("text"), 4)).first()[0]
+
+    assert seen("") == [""] and seen("short") == ["short"]
+    text = sentence(3, 2_500)[:3 * STRETCH - 5]
+    parts = seen(text)
+    assert len(parts) == 3 and parts[0] == text[:STRETCH] and parts[-1] == text[-STRETCH:]
+    assert parts[1] in text
+    long = sentence(3, 30_000)
+    parts = seen(long)
+    assert len(parts) == 4 and all(len(p) == STRETCH for p in parts) and long.endswith(parts[-1])
+
+
 def der(tag: int, content: bytes) -> bytes:
     size = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
     return bytes([tag]) + size + content
