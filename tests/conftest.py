@@ -30,6 +30,7 @@ def spark():
            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
            "spark.checkpoint.dir": f"{scratch}/checkpoints",
            "spark.driver.memory": "6g",
+           "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
            "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -51,6 +52,17 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def recent(spark, sf0001) -> str:
+    """The smallest landing zone with the last days only, so that date-partitioned tables have few folders."""
+    root = tempfile.mkdtemp(prefix="aerolake-recent-", dir="/tmp")
+    since = {"measurements": "datetime_utc >= '2024-12-17' OR datetime_utc IS NULL", "measurement_pages": "date_from >= '2024-12-17'"}
+    for name in ("locations", "sensors", "location_docs", "sensor_docs", "measurements", "measurement_pages"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").where(since.get(name, "TRUE")).coalesce(1).write.parquet(
+            f"{root}/{name}.parquet")
+    return root
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     path = os.path.join(data_root(), "odd")
