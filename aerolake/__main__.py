@@ -12,10 +12,21 @@ import argparse
 import inspect
 import sys
 
-from aerolake.plans import enrich, evaluation, features, forecast, ingest, insights, loads
+from aerolake.plans import (
+    enrich,
+    evaluation,
+    features,
+    forecast,
+    history,
+    incremental,
+    ingest,
+    insights,
+    loads,
+    refreshed,
+)
 from aerolake.streaming import jobs as streams
 
-MODULES = [ingest, loads, enrich, insights, features, evaluation, forecast, streams]
+MODULES = [ingest, loads, incremental, refreshed, enrich, history, insights, features, evaluation, forecast, streams]
 
 
 def available_jobs() -> dict:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,23 +64,24 @@ def sensor_metadata(locations: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def enrich_measurements(measurements: DataFrame, metadata: DataFrame, local_time_mode: str = "wall",
-                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
     """Silver readings: every reading with the metadata of its sensor.
 
     A reading whose sensor is listed under two locations appears once per
     location; a reading of an unknown sensor is kept with NULL metadata, and
     its ``location_id`` is NULL too (it always comes from the metadata).
+    ``keys`` are the columns that readings and metadata match on.
     """
     meta = metadata.select(
-        "sensor_id",
+        *keys,
         F.col("location_id").alias("meta_location_id"),
         "location_name",
         F.col("locality").alias("city"),
         "country_code", "latitude", "longitude", "timezone", "sensor_name", "parameter_display_name",
         "percent_coverage",
     )
-    facts = measurements.select("sensor_id", "datetime_utc", "datetime_local", "value", "unit", "parameter")
-    joined = lookup_join(facts, meta, "sensor_id", "left", max_broadcast_rows)
+    facts = measurements.select(*keys, "datetime_utc", "datetime_local", "value", "unit", "parameter")
+    joined = lookup_join(facts, meta, list(keys), "left", max_broadcast_rows)
     return joined.select(
         F.col("datetime_utc"),
         local_time(F.col("datetime_local"), local_time_mode).alias("datetime_local"),

@@ -15,7 +15,7 @@ def _latest(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _newest_reading_time(silver: DataFrame):
-    """``as_of`` default for landed data: the time of the newest reading, as a scalar subquery."""
+    """The time of the newest reading, as a scalar subquery."""
     return silver.agg(F.max("datetime_utc")).scalar()
 
 
@@ -54,17 +54,15 @@ def compare_locations(spark: SparkSession, landing_dir: str, names=None, period_
                       parameter: str | None = None) -> DataFrame:
     """Compare locations over the trailing period before ``as_of``.
 
-    ``names`` defaults to every location name; ``as_of`` defaults to the time
-    of the newest landed reading, so the comparison covers the last period
-    with data (pass ``"now"`` for the wall clock).
+    ``names`` defaults to every location name and ``as_of`` to the current
+    time. ``"newest"`` stands for the time of the newest reading, so that the
+    comparison covers the last period with data.
     """
     silver = silver_readings(spark, landing_dir)
     if names is None:
         names = _all_names(spark, landing_dir)
-    if as_of is None:
+    if isinstance(as_of, str) and as_of == "newest":
         as_of = _newest_reading_time(silver)
-    elif as_of == "now":
-        as_of = None
     return insights.compare_locations(silver, names, period_hours, as_of, parameter)
 
 

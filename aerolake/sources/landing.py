@@ -46,3 +46,11 @@ class Landing:
     @property
     def measurement_pages(self) -> DataFrame:
         return self.table("measurement_pages")
+
+    @property
+    def location_polls(self) -> DataFrame:
+        return self.table("location_polls")
+
+    @property
+    def sensor_polls(self) -> DataFrame:
+        return self.table("sensor_polls")

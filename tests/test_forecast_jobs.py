@@ -40,6 +40,8 @@ def test_forecaster_jobs(spark, sf0001, warehouse):
     split = evaluation.temporal_split(spark, sf0001, warehouse)
     assert forecast.forecast_scores(spark, sf0001, warehouse).count() == split.count()
     assert forecast.learning_curve(spark, sf0001, warehouse).count() > 0
+    assert forecast.compare_forecasters(spark, sf0001, warehouse).where("model_mae >= 0").count() == split.where(
+        "split = 'test'").select("location_id", "parameter").distinct().count()
     importance = forecast.permutation_importance(spark, sf0001, warehouse)
     assert importance.where("importance IS NOT NULL").count() == 32
     assert forecast.top_features(spark, sf0001, warehouse).count() == 15
