@@ -6,10 +6,17 @@ Distances are edit distances in words (lower case, without punctuation).
    words with it: one at least (pigeonhole), and the longer the item, the more,
    since each edit breaks no more runs than a run has words. Stretches of text
    with fewer of an item's runs are ruled out.
-2. In the stretches that are left, the closest passage is found by exact edit
-   distance.
-
-Neither step guesses, so every passage within the distance is found.
+2. Item-sized windows of the stretches that are left, and the items, take the CGK
+   random walk, which stutters along a word sequence by random bits and so turns a
+   small edit distance into a small Hamming distance. Samples of the walk's steps
+   are hashed; equal hashes make a candidate. Walks are repeated until the recall
+   measured on edited copies of items with as many allowed edits reaches its target.
+3. The closest passage around each candidate is found by exact edit distance.
+4. Equal sequences take equal walks, so an unchanged copy is never missed. An edited
+   one may be: stretches in which no unchanged copy was found are searched whole.
+
+So every passage within the distance is found. Items of fewer than 8 words must
+occur unchanged.
 
 Items are taken in blocks of bounded size, each shipped to all tasks, so the
 benchmark may be of any size.
@@ -20,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +35,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.repeats import keyed
-from aerolake.llm.shared import find_words, packed, table, text_or_empty, window_hashes, word_hashes
+from aerolake.llm.shared import find_words, join_hashes, mix, packed, table, text_or_empty, window_hashes, word_hashes
 
 EDIT_SHARE = 0.15
-LEAST_WORDS = 8
+FEW_WORDS = 8  # items with fewer must occur unchanged
+RECALL = 0.95
+MOST_WALKS = 32
+SAMPLED = 3  # steps of a walk that one hash takes in
+TRIALS = 200
 BLOCK_CHARACTERS = 8_000_000
 MAX_HITS = 1_000_000
 MAX_CELLS = 1_000_000
@@ -67,6 +79,71 @@ def closest_passages(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray,
     return least // edit, least % edit, end
 
 
+def walk(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int, shares: np.ndarray) -> np.ndarray:
+    """Hash the steps of random walks over `lengths` words from each start that `shares` picks.
+
+    A walk moves on every other step on average, so its steps are twice its words.
+    """
+    here, ends = starts.copy(), starts + lengths
+    key = np.full(len(starts), seed, np.uint64)
+    salt = mix(np.array([seed + 1], np.uint64))[0]
+    sampled = (shares[:, None] * 2 * lengths).astype(np.int64)
+    for step in range(int(sampled.max(initial=-1)) + 1):
+        inside = here < ends
+        seen = np.where(inside, words[np.minimum(here, len(words) - 1)], _U(0))
+        for now in sampled == step:
+            if now.any():
+                key = np.where(now, join_hashes(key, seen), key)
+        # Whether the walk moves on depends on the word and the step alone.
+        here += (mix(seen ^ (salt + _U(step))) & _U(1)).astype(np.int64) & inside
+    return key
+
+
+def edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    """A copy with random edits: words replaced by new ones, put in or left out."""
+    out = list(words)
+    for _ in range(edits):
+        at, kind = random.integers(len(out)), random.integers(3)
+        out[at:at + (kind > 0)] = [random.integers(1 << 63)] if kind < 2 else []
+    return np.array(out, np.uint64)
+
+
+def _end_to_end(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All pieces in one array, and where each starts."""
+    return np.concatenate(pieces), np.cumsum([0, *map(len, pieces[:-1])])
+
+
+@dataclass
+class Walks:
+    """Hashed walks of the items that allow one number of edits."""
+
+    shares: list[np.ndarray]  # sampled steps of each walk
+    tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]  # by item length and walk: sorted hashes, items
+    recall: float  # share of copies with all allowed edits that met their item
+
+
+def hash_walks(words: list[np.ndarray], which: np.ndarray, edits: int, recall: float) -> Walks:
+    """Walk along the items `which` until `recall` is reached on copies with `edits` edits, or `MOST_WALKS` times."""
+    random = np.random.default_rng(11)
+    trials = random.integers(0, len(which), TRIALS)
+    copies = [np.append(edited(words[which[t]], edits, random), np.zeros(2 * edits, np.uint64)) for t in trials]
+    own, copied = _end_to_end([words[i] for i in which]), _end_to_end(copies)
+    lengths = np.array([len(words[i]) for i in which], np.int64)
+    met = np.zeros(TRIALS, bool)
+    walks = Walks([], {}, 0.0)
+    while walks.recall < recall and len(walks.shares) < MOST_WALKS:
+        repeat = len(walks.shares)
+        walks.shares.append(random.random(SAMPLED))
+        hashes = walk(*own, lengths, repeat, walks.shares[-1])
+        for n in np.unique(lengths).tolist():
+            at = np.flatnonzero(lengths == n)
+            at = at[np.argsort(hashes[at], kind="stable")]
+            walks.tables[n, repeat] = hashes[at], which[at]
+        met |= walk(*copied, lengths[trials], repeat, walks.shares[-1]) == hashes[trials]
+        walks.recall = float(met.mean())
+    return walks
+
+
 @dataclass
 class Items:
     """Searchable items of one block."""
@@ -80,11 +157,12 @@ class Items:
     known: np.ndarray  # which values the low bits of the items' runs take
     runs: np.ndarray  # hashes of all runs, sorted, each once for every item that has it
     run_item: np.ndarray
+    walks: dict[int, Walks]  # by the number of allowed edits
 
 
-def index_items(ids: list, words: list[np.ndarray], edit_share: float) -> Items:
+def index_items(ids: list, words: list[np.ndarray], edit_share: float, recall: float = RECALL) -> Items:
     lengths = np.array([len(w) for w in words], np.int64)
-    edits = (edit_share * lengths).astype(np.int64)
+    edits = np.where(lengths < FEW_WORDS, 0, edit_share * lengths).astype(np.int64)
     # k edits cut the kept words into at most k + 1 runs.
     run = int(np.min(-(-(lengths - edits) // (edits + 1)))) if words else 1
     pieces = [np.unique(window_hashes(w, run)) for w in words]
@@ -94,7 +172,17 @@ def index_items(ids: list, words: list[np.ndarray], edit_share: float) -> Items:
     known = np.zeros(1 << _BITS, bool)
     known[runs & _U((1 << _BITS) - 1)] = True
     least_shared = np.maximum(1, lengths - run + 1 - run * edits)
-    return Items(ids, words, lengths, edits, run, least_shared, known, runs[order], item[order])
+    walks = {int(k): hash_walks(words, np.flatnonzero(edits == k), int(k), recall) for k in np.unique(edits)}
+    return Items(ids, words, lengths, edits, run, least_shared, known, runs[order], item[order], walks)
+
+
+def index_block(ids: list, words: list[np.ndarray], edit_share: float, recall: float = RECALL) -> list[Items]:
+    """Indexes of a block's items: one for those that allow edits, and one for each length below, as their runs differ."""
+    groups: dict[int, list[int]] = {}
+    for i, w in enumerate(words):
+        if len(w):
+            groups.setdefault(min(len(w), FEW_WORDS), []).append(i)
+    return [index_items([ids[i] for i in some], [words[i] for i in some], edit_share, recall) for some in groups.values()]
 
 
 def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,38 +234,79 @@ def _stretches(rows: np.ndarray, item: np.ndarray, at: np.ndarray, bounds: np.nd
     return rows[begins], item[begins], starts[begins], ends[closes]
 
 
-def find_passages(words: np.ndarray, bounds: np.ndarray, items: Items) -> list[tuple[int, int, int, int, int]]:
-    """Row, item, first word, number of words and distance of the closest passage of each item in each row."""
+def _met(words: np.ndarray, rows: np.ndarray, item: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+         items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Windows in some stretches whose walks meet those of an item: the stretch of that item, and the window's start."""
+    lengths, edits = items.lengths[item], items.edits[item]
+    last = np.maximum(ends - lengths + edits, starts) + 1
+    stretches, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for n in np.unique(lengths):
+        some = np.flatnonzero(lengths == n)
+        start, owner = _spread(starts[some], last[some])
+        windows, window = np.unique(start, return_inverse=True)
+        walks = items.walks[int(edits[some[0]])]
+        pairs = []
+        for repeat, shares in enumerate(walks.shares):
+            hashes, which = walks.tables[int(n), repeat]
+            keys = walk(words, windows, np.full(len(windows), n), repeat, shares)
+            hit, place = _spread(np.searchsorted(hashes, keys, "left"), np.searchsorted(hashes, keys, "right"))
+            pairs.append(np.unique(which[hit] * len(windows) + place))
+        # Only stretches that share enough runs with the very item can hold it.
+        found = np.isin(item[some][owner] * len(windows) + window, np.concatenate(pairs))
+        stretches.append(some[owner[found]])
+        places.append(start[found])
+    return np.concatenate(stretches), np.concatenate(places)
+
+
+def _compare(words: np.ndarray, bounds: np.ndarray, items: Items, rows: np.ndarray, item: np.ndarray, starts: np.ndarray,
+             ends: np.ndarray, best: dict[tuple[int, int], tuple[int, int, int]]) -> None:
+    """Find the closest passage of each stretch by edit distance; `best` keeps the closest of each row and item."""
+    widths, lengths = ends - starts, items.lengths[item]
+    order = np.lexsort((-widths, lengths))
+    ascending = lengths[order]
+    at = 0
+    while at < len(order):
+        # Items of one length are compared together, the widest stretches first.
+        width, same = int(widths[order[at]]), int(np.searchsorted(ascending, ascending[at], "right"))
+        some = order[at:min(same, at + max(1, MAX_CELLS // width))]
+        at += len(some)
+        place = starts[some, None] + np.arange(width)
+        # What follows a stretch is blanked out; no passage gets closer by taking it in.
+        texts = np.where(place < ends[some, None], words[np.minimum(place, len(words) - 1)], _U(0))
+        distances, begins, stops = closest_passages(np.stack([items.words[i] for i in item[some]]), texts)
+        for i in np.flatnonzero(distances <= items.edits[item[some]]):
+            row = int(rows[some[i]])
+            found = (int(distances[i]), int(starts[some[i]] + begins[i] - bounds[row]), int(stops[i] - begins[i]))
+            key = row, int(item[some[i]])
+            best[key] = min(best.get(key, found), found)
+
+
+def find_passages(words: np.ndarray, bounds: np.ndarray, items: Items, search_rest: bool = True
+                  ) -> list[tuple[int, int, int, int, int]]:
+    """Row, item, first word, number of words and distance of the closest passage of each item in each row.
+
+    Without `search_rest`, only passages whose walk met that of their item are found.
+    """
     if not len(words) or not items.words:
         return []
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for hits in _hits(words, bounds, items):
         rows, item, starts, ends = _stretches(*hits, bounds, items)
-        widths, lengths = ends - starts, items.lengths[item]
-        order = np.lexsort((-widths, lengths))
-        ascending = lengths[order]
-        at = 0
-        while at < len(order):
-            # Items of one length are compared together, the widest stretches first.
-            width, same = int(widths[order[at]]), int(np.searchsorted(ascending, ascending[at], "right"))
-            some = order[at:min(same, at + max(1, MAX_CELLS // width))]
-            at += len(some)
-            place = starts[some, None] + np.arange(width)
-            # What follows a stretch is blanked out; no passage gets closer by taking it in.
-            texts = np.where(place < ends[some, None], words[np.minimum(place, len(words) - 1)], _U(0))
-            distances, begins, stops = closest_passages(np.stack([items.words[i] for i in item[some]]), texts)
-            for i in np.flatnonzero(distances <= items.edits[item[some]]):
-                row = int(rows[some[i]])
-                found = (int(distances[i]), int(starts[some[i]] + begins[i] - bounds[row]), int(stops[i] - begins[i]))
-                key = row, int(item[some[i]])
-                best[key] = min(best.get(key, found), found)
+        which, place = _met(words, rows, item, starts, ends, items)
+        edits = items.edits[item[which]]
+        _compare(words, bounds, items, rows[which], item[which], np.maximum(place - edits, starts[which]),
+                 np.minimum(place + items.lengths[item[which]] + edits, ends[which]), best)
+        if search_rest:
+            # Unchanged copies always meet, so the first of them is known.
+            rest = np.array([best.get(key, (1,))[0] > 0 for key in zip(rows.tolist(), item.tolist())], bool)
+            _compare(words, bounds, items, rows[rest], item[rest], starts[rest], ends[rest], best)
     return sorted((row, item, start, n, distance) for (row, item), (distance, start, n) in best.items())
 
 
-def _search(items: Items, id_type: pa.DataType):
+def _search(block: list[Items], id_type: pa.DataType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, words, bounds in _hashes(batch.column(2)):
+            for (first, words, bounds), items in product(_hashes(batch.column(2)), block):
                 found = find_passages(words, bounds, items)
                 if found:
                     rows, which, starts, counts, distances = zip(*found)
@@ -191,7 +320,7 @@ def _search(items: Items, id_type: pa.DataType):
     return search
 
 
-def _blocks(benchmark: DataFrame, least_words: int, characters: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _blocks(benchmark: DataFrame, characters: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     ids: list = []
     texts: list[str] = []
     rows = benchmark.select("item_id", normalised(text_or_empty()).alias("_text")).toLocalIterator()
@@ -199,40 +328,40 @@ def _blocks(benchmark: DataFrame, least_words: int, characters: int) -> Iterator
         ids.append(row[0])
         texts.append(row[1])
         if sum(map(len, texts[-1000:])) > characters or len(texts) % 1000 == 0 and sum(map(len, texts)) > characters:
-            yield _long_enough(ids, texts, least_words)
+            yield ids, _item_words(texts)
             ids, texts = [], []
-    yield _long_enough(ids, texts, least_words)
+    yield ids, _item_words(texts)
 
 
-def _long_enough(ids: list, texts: list[str], least_words: int) -> tuple[list, list[np.ndarray]]:
-    words = [hashes[a:b] for _, hashes, bounds in _hashes(pa.array(texts, pa.string()))
-             for a, b in zip(bounds[:-1], bounds[1:])]
-    chosen = [i for i, w in enumerate(words) if len(w) >= least_words]
-    return [ids[i] for i in chosen], [words[i].copy() for i in chosen]
+def _item_words(texts: list[str]) -> list[np.ndarray]:
+    return [hashes[a:b].copy() for _, hashes, bounds in _hashes(pa.array(texts, pa.string()))
+            for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-def _find_keyed(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, least_words: int = LEAST_WORDS,
+def _find_keyed(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, recall: float = RECALL,
                 block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """What `find_leaks` returns, and the text_hash that tells documents with the same id apart."""
     types = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     id_type = pa.string() if types[1] == "string" else pa.int64()
     texts = keyed(docs).select("doc_id", "text_hash", normalised(F.col("text")).alias("_text"))
     schema = f"doc_id {types[0]}, text_hash long, item_id {types[1]}, start_word long, n_words long, distance long"
-    found = [texts.mapInArrow(_search(index_items(ids, words, edit_share), id_type), schema)
-             for ids, words in _blocks(benchmark, least_words, block_characters)]
+    found = [texts.mapInArrow(_search(index_block(ids, words, edit_share, recall), id_type), schema)
+             for ids, words in _blocks(benchmark, block_characters)]
     return reduce(DataFrame.unionAll, found)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, least_words: int = LEAST_WORDS,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, recall: float = RECALL,
                block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """Benchmark items (item_id, text) that occur in documents with edits to at most `edit_share` of their words.
 
     Returns a row for each document and item found in it: doc_id, item_id,
-    start_word, n_words and distance of the closest passage. Items of fewer than
-    `least_words` words are too common to mean anything and are not searched
-    for. Null and empty texts hold nothing; repeated rows are searched each.
+    start_word, n_words and distance of the closest passage. Items of fewer than 8
+    words must occur unchanged; those without words are in no document. Walks meet
+    at least the share `recall` of copies with all allowed edits where few edits
+    are allowed; a search of what they leave finds the rest. Null and empty texts
+    hold nothing; repeated rows are searched each.
     """
-    return _find_keyed(docs, benchmark, edit_share, least_words, block_characters).drop("text_hash")
+    return _find_keyed(docs, benchmark, edit_share, recall, block_characters).drop("text_hash")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -85,27 +85,33 @@ def is_der_key(data: bytes) -> bool:
 
 
 class Base64Lines:
-    """Bytes of the base64 lines from a place in a text on, read only as far as asked for."""
+    """Bytes of the base64 lines from a place in a text on: decoded once, and only as far as asked for."""
 
     def __init__(self, text: str, start: int):
         self._text = text
         self._next: int | None = start
-        self._lines: list[str] = []
         self._starts: list[int] = []
         self._counts = [0]  # digits before each line, and in all lines
+        self._bytes = bytearray()
+        self._rest = ""  # digits that don't fill three bytes yet
 
-    def read(self, size: int) -> bytes:
-        """The first `size` bytes, or all if there are fewer."""
-        wanted = -(-size * 4 // 3)
-        while self._next is not None and self._counts[-1] < wanted:
+    def holds(self, size: int) -> bool:
+        """Are there at least `size` bytes?"""
+        while self._next is not None and len(self._bytes) < size:
             line = _LINE.match(self._text, self._next)
-            self._lines.append(line[1])
             self._starts.append(line.start())
             self._counts.append(self._counts[-1] + len(line[1]))
             self._next = line.end() if line[2] else None
-        digits = "".join(self._lines)[:wanted]
-        digits = digits[:len(digits) - (len(digits) % 4 == 1)]
-        return base64.b64decode(digits + "=" * (-len(digits) % 4))[:size]
+            digits = self._rest + line[1]
+            whole = len(digits) - len(digits) % 4 if self._next is not None else len(digits) - (len(digits) % 4 == 1)
+            self._bytes += base64.b64decode(digits[:whole] + "=" * (-whole % 4))
+            self._rest = digits[whole:]
+        return len(self._bytes) >= size
+
+    def read(self, start: int, end: int) -> bytes:
+        """The bytes from `start` to `end`, or as many as there are."""
+        self.holds(end)
+        return bytes(self._bytes[start:end])
 
     def end(self, size: int) -> tuple[int, bool]:
         """Where the first `size` bytes (read before) end in the text, padding included, and whether a line ends there."""
@@ -117,24 +123,24 @@ class Base64Lines:
 
 def der_key_size(data: Base64Lines, most: int) -> int:
     """Bytes of the DER key that `data` begins with, 0 if there is none of at most that many."""
-    head = data.read(6)
+    head = data.read(0, 6)
     width = head[1] & 0x7F if head[1] >= 0x80 else 0
     size = 2 + width + (int.from_bytes(head[2:2 + width], "big") if width else head[1])
-    return size if width <= 4 and size <= most and is_der_key(data.read(size)) else 0
+    return size if width <= 4 and size <= most and is_der_key(data.read(0, size)) else 0
 
 
 def _field_end(data: Base64Lines, at: int) -> int:
     """End of the length-prefixed field at `at`, 0 if the data ends before."""
-    size = data.read(at + 4)[at:]
+    size = data.read(at, at + 4)
     end = at + 4 + int.from_bytes(size, "big")
-    return end if len(size) == 4 and len(data.read(end)) == end else 0
+    return end if len(size) == 4 and data.holds(end) else 0
 
 
 def ssh_key_size(data: Base64Lines, most: int) -> int:
     """Bytes of the OpenSSH private or public key that `data` begins with, 0 if there is none."""
-    if data.read(len(_SSH_MAGIC)) != _SSH_MAGIC:
+    if data.read(0, len(_SSH_MAGIC)) != _SSH_MAGIC:
         at = _field_end(data, 0)
-        if not at or not _SSH_TYPE.fullmatch(data.read(at)[4:]):
+        if not at or not _SSH_TYPE.fullmatch(data.read(4, at)):
             return 0
         while at := _field_end(data, at):
             if data.end(at)[1]:
@@ -149,7 +155,7 @@ def ssh_key_size(data: Base64Lines, most: int) -> int:
     public = _field_end(data, at)
     private = public and _field_end(data, public)
     # A key that was cut off is a secret as well.
-    size = private or len(data.read(most))
+    size = private or len(data.read(0, most))
     return size if size > at else 0
 
 

@@ -6,12 +6,15 @@ import base64
 import hashlib
 import json
 import re
+import string
+import time
+from random import Random
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from aerolake.llm.chat_format import format_conversations, formatting_digest
-from aerolake.llm.decontamination import find_leaks, find_passages, index_items, without_leaks
+from aerolake.llm.decontamination import edited, find_leaks, find_passages, index_block, index_items, without_leaks
 from aerolake.llm.quality_classifier import STRETCH, fit_network, fit_quality, keep_good, score_quality, stretches
 from aerolake.llm.quality_rules import apply_quality_rules
 from aerolake.llm.secret_scan import find_secrets, scan_secrets
@@ -189,6 +192,92 @@ def test_passages_are_the_closest_ones():
         assert find_passages(np.concatenate(rows), bounds, index_items([0, 1, 2, 3], words, 0.15)) == wanted
 
 
+def test_walks_meet_edited_copies():
+    """Random walks alone find 0.9 of the copies with all allowed edits, for every number of edits."""
+    random = np.random.default_rng(5)
+    words = [random.integers(1, 1 << 63, n).astype(np.uint64) for n in np.repeat(range(8, 68), 4)]
+    items, = index_block(list(range(len(words))), words, 0.15)
+    assert set(items.walks) == set(range(1, 11)) and all(w.recall >= 0.9 for w in items.walks.values())
+    copies = [np.concatenate([random.integers(1, 1 << 63, 20).astype(np.uint64), edited(w, int(k), random)])
+              for w, k in zip(words, items.edits)]
+    bounds = np.cumsum([0, *map(len, copies)])
+    met = find_passages(np.concatenate(copies), bounds, items, search_rest=False)
+    for edits in items.walks:
+        some = np.flatnonzero(items.edits == edits)
+        assert sum(row == item and item in some for row, item, *_ in met) >= 0.75 * len(some)
+    assert sum(row == item for row, item, *_ in met) >= 0.9 * len(words)
+    assert len(find_passages(np.concatenate(copies), bounds, items)) == len(words)
+
+
+def test_short_items_must_occur_unchanged(spark):
+    benchmark = spark.createDataFrame([(1, "one two three"), (2, "four"), (3, ""), (4, None), (5, "a b c d e f g")],
+                                      "item_id long, text string")
+    leaky = spark.createDataFrame([(1, "so one, two three!"), (2, "one two, then three"), (3, "Four a b c d e f g"),
+                                   (4, "a b c d f g"), (5, None)], "doc_id long, text string")
+    assert sorted(map(tuple, find_leaks(leaky, benchmark).collect())) == [(1, 1, 1, 3, 0), (3, 2, 0, 1, 0), (3, 5, 1, 7, 0)]
+
+
+def plain_secrets(text: str) -> list[tuple[int, int, int]]:
+    """Base spans found character by character, without regular expressions."""
+    spans, names = [], ("password", "passwd", "secret", "token", "api_key", "apikey")
+    value = set(string.ascii_letters + string.digits + "+/_.=-")
+    at = 0
+    while at < len(text):
+        end = None
+        for name in names:
+            if "".join(c.lower() if c.isascii() else c for c in text[at:at + len(name)]) != name:
+                continue
+            here = at + len(name)
+            here += text[here:here + 1] in ("'", '"') and here < len(text)
+            while text[here:here + 1] == " ":
+                here += 1
+            if text[here:here + 1] not in (":", "="):
+                continue
+            here += 1
+            while text[here:here + 1] == " ":
+                here += 1
+            here += text[here:here + 1] in ("'", '"') and here < len(text)
+            stop = here
+            while stop < len(text) and text[stop] in value:
+                stop += 1
+            if stop > here:
+                end = stop
+                if stop - here >= 12:
+                    spans.append((at, 0, stop))
+                break
+        at = end or at + 1
+    for kind, least, letters, start in ((1, 18, set(string.ascii_uppercase + string.digits), "AKIA"), (2, 16, set("0123456789abcdef"), "")):
+        at = 0
+        while at < len(text):
+            stop = at
+            if text.startswith(start, at):
+                stop = at + len(start)
+                while stop < len(text) and text[stop] in letters:
+                    stop += 1
+            if stop > at + len(start) and stop - at >= least:
+                spans.append((at, kind, stop))
+            at = max(at + 1, stop) if stop > at + len(start) else at + 1
+    return sorted(spans)
+
+
+def test_base_patterns_by_brute_force():
+    # Made-up strings from the pieces that the patterns are about.
+    pieces = ["password", "PASSWD", "secret", "Token", "api_key", "apikey", "api", "'", '"', " ", "  ", ":", "=", "==", "AKIA", "AKIAAKIA",
+              "0123456789abcdef", "deadbeef", "ABCDEFGHIJ0123", "x-y_z.w+v/", "short", "é", "\n", "ſecret", "K"]
+    random = Random(3)
+    for _ in range(4000):
+        text = "".join(random.choices(pieces, k=random.randint(1, 9)))
+        assert [s for s in find_secrets(text) if s[1] < 3] == plain_secrets(text), text
+
+
+def test_long_encoded_text_takes_linear_time():
+    # A made-up megabyte that begins like a public key and goes on as empty fields.
+    run = base64.b64encode(b"\0\0\0\x07ssh-rsa" + b"\0" * 800_000 + b"\xff" * 7).decode()
+    begun = time.process_time()
+    find_secrets(f"key {run}/")
+    assert time.process_time() - begun < 5
+
+
 def test_chat_formatting(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> é <s>"), (1, 1, "assistant", "<\\/s> é <s>"),
