@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.shared import WORD_PATTERN, new_folder, table
+from aerolake.llm.shared import SEPARATORS, WORD_PATTERN, new_folder, table
 
 ID_TYPE = "<u4"
 END_ID = 1
@@ -44,13 +44,14 @@ _FOOTER = struct.Struct("<IBI")
 _HAS_CHECKSUMS = 0x80
 _READ_BYTES = 8 << 20
 _LIST = "list.parquet"
+_PROBE = "Some words, it's 12 or more;\n\tdon't join (any) of\r\n them."
 
 
 class WordEncoder:
     """Token ids of texts, with the ids of each word kept for its next use.
 
     For tokenizers that drop white space and never join words across it: there a
-    text's ids are those of its words, one after the other. At most `max_words`
+    text's ids are those of its words, one after the other. Others are refused. At most `max_words`
     words are remembered from text to text (about 200 bytes each); beyond that the
     later half is forgotten, since common words are met early.
 
@@ -68,8 +69,16 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = escape_special
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
+        # What Python takes for white space, but this tokenizer doesn't.
+        kept = [c for c in map(chr, range(0x3001)) if c.isspace() and self._ids(f"a{c}b") != self._ids("a") + self._ids("b")]
+        if set(kept) & set(SEPARATORS) or self._ids(_PROBE) != [i for word in _PROBE.split() for i in self._ids(word)]:
+            raise ValueError(f"the tokenizer in {path} does not keep words apart")
+        self._kept_space = re.compile(f"[{re.escape(''.join(kept))}]" if kept else "(?!)")
         self._words = re.compile(WORD_PATTERN)
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     @classmethod
     def load(cls, path: str, escape_special: bool = False) -> "WordEncoder":
         """The encoder of this Python process for a tokenizer file."""
@@ -79,7 +88,7 @@ class WordEncoder:
         return cls._loaded[key]
 
     def encode(self, text: str) -> bytes:
-        words = self._words.findall(text)
+        words = self._words.findall(text) if self._kept_space.search(text) else text.split()
         known = self._known
         try:
             return b"".join(map(known.__getitem__, words))

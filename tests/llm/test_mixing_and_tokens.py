@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aerolake.llm.source_mixing import curriculum, plan_mix
-from aerolake.llm.token_shards import WordEncoder, read_tokens, write_tokens
+from aerolake.llm.token_shards import TOKENIZER_FILE, WordEncoder, read_tokens, write_tokens
 from tests.llm.conftest import sentence
 
 
@@ -83,3 +83,16 @@ def test_pipeline(spark, sf0001):
     tokens = corpus_pipeline.run(spark, sf0001)
     assert 0.5 * docs.count() < tokens.select("doc_id").distinct().count() < docs.count()
     assert tokens.join(docs, "doc_id", "left_anti").count() == 0
+
+
+def test_words_are_kept_apart_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    path = os.path.join(folder, TOKENIZER_FILE)
+    encoder, whole = WordEncoder(path), Tokenizer.from_file(path)
+    for space in (c for c in map(chr, range(0x3001)) if c.isspace()):
+        text = f"one{space}two {space}three's"
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(space)
+    with pytest.raises(ValueError):
+        WordEncoder(os.path.join(folder, "byte_bpe_50k.json"))
