@@ -27,7 +27,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -79,23 +78,24 @@ def closest_passages(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray,
     return least // edit, least % edit, end
 
 
-def walk(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int, shares: np.ndarray) -> np.ndarray:
-    """Hash the steps of random walks over `lengths` words from each start that `shares` picks.
+def walk(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seeds: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Hash some steps of random walks, each over `lengths` words from its start and with a seed of its own.
 
-    A walk moves on every other step on average, so its steps are twice its words.
+    A walk moves on every other step on average, so it takes twice as many steps as it has
+    words. `shares` has a row for each walk, which says where in it the hashed steps lie.
     """
     here, ends = starts.copy(), starts + lengths
-    key = np.full(len(starts), seed, np.uint64)
-    salt = mix(np.array([seed + 1], np.uint64))[0]
-    sampled = (shares[:, None] * 2 * lengths).astype(np.int64)
+    key = seeds.astype(np.uint64)
+    salts = mix(key + _U(1))
+    sampled = (shares * 2 * lengths[:, None]).astype(np.int64).T
     for step in range(int(sampled.max(initial=-1)) + 1):
         inside = here < ends
         seen = np.where(inside, words[np.minimum(here, len(words) - 1)], _U(0))
-        for now in sampled == step:
-            if now.any():
-                key = np.where(now, join_hashes(key, seen), key)
+        for now in sampled:
+            at = np.flatnonzero(now == step)
+            key[at] = join_hashes(key[at], seen[at])
         # Whether the walk moves on depends on the word and the step alone.
-        here += (mix(seen ^ (salt + _U(step))) & _U(1)).astype(np.int64) & inside
+        here += (mix(seen ^ (salts + _U(step))) & _U(1)).astype(np.int64) & inside
     return key
 
 
@@ -117,8 +117,9 @@ def _end_to_end(pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 class Walks:
     """Hashed walks of the items that allow one number of edits."""
 
-    shares: list[np.ndarray]  # sampled steps of each walk
-    tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]  # by item length and walk: sorted hashes, items
+    shares: np.ndarray  # for each repetition, where the hashed steps lie
+    hashes: np.ndarray
+    items: np.ndarray  # the item of each hash
     recall: float  # share of copies with all allowed edits that met their item
 
 
@@ -127,21 +128,17 @@ def hash_walks(words: list[np.ndarray], which: np.ndarray, edits: int, recall: f
     random = np.random.default_rng(11)
     trials = random.integers(0, len(which), TRIALS)
     copies = [np.append(edited(words[which[t]], edits, random), np.zeros(2 * edits, np.uint64)) for t in trials]
-    own, copied = _end_to_end([words[i] for i in which]), _end_to_end(copies)
     lengths = np.array([len(words[i]) for i in which], np.int64)
-    met = np.zeros(TRIALS, bool)
-    walks = Walks([], {}, 0.0)
-    while walks.recall < recall and len(walks.shares) < MOST_WALKS:
-        repeat = len(walks.shares)
-        walks.shares.append(random.random(SAMPLED))
-        hashes = walk(*own, lengths, repeat, walks.shares[-1])
-        for n in np.unique(lengths).tolist():
-            at = np.flatnonzero(lengths == n)
-            at = at[np.argsort(hashes[at], kind="stable")]
-            walks.tables[n, repeat] = hashes[at], which[at]
-        met |= walk(*copied, lengths[trials], repeat, walks.shares[-1]) == hashes[trials]
-        walks.recall = float(met.mean())
-    return walks
+    together, starts = _end_to_end([*(words[i] for i in which), *copies])
+    lengths = np.append(lengths, lengths[trials])
+    met, shares, hashes = np.zeros(TRIALS, bool), [], []
+    while met.mean() < recall and len(shares) < MOST_WALKS:
+        share = random.random(SAMPLED)
+        found = walk(together, starts, lengths, np.full(len(starts), len(shares)), np.tile(share, (len(starts), 1)))
+        shares.append(share)
+        hashes.append(found[:len(which)])
+        met |= found[len(which):] == hashes[-1][trials]
+    return Walks(np.stack(shares), np.concatenate(hashes), np.tile(which, len(shares)), float(met.mean()))
 
 
 @dataclass
@@ -158,6 +155,8 @@ class Items:
     runs: np.ndarray  # hashes of all runs, sorted, each once for every item that has it
     run_item: np.ndarray
     walks: dict[int, Walks]  # by the number of allowed edits
+    walk_hashes: np.ndarray  # hashes of all walks, sorted, and their items
+    walk_item: np.ndarray
 
 
 def index_items(ids: list, words: list[np.ndarray], edit_share: float, recall: float = RECALL) -> Items:
@@ -173,7 +172,11 @@ def index_items(ids: list, words: list[np.ndarray], edit_share: float, recall: f
     known[runs & _U((1 << _BITS) - 1)] = True
     least_shared = np.maximum(1, lengths - run + 1 - run * edits)
     walks = {int(k): hash_walks(words, np.flatnonzero(edits == k), int(k), recall) for k in np.unique(edits)}
-    return Items(ids, words, lengths, edits, run, least_shared, known, runs[order], item[order], walks)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(w.hashes for w in walks.values())])
+    by_hash = np.argsort(hashes, kind="stable")
+    walked = np.concatenate([np.zeros(0, np.int64), *(w.items for w in walks.values())])
+    return Items(ids, words, lengths, edits, run, least_shared, known, runs[order], item[order], walks,
+                 hashes[by_hash], walked[by_hash])
 
 
 def index_block(ids: list, words: list[np.ndarray], edit_share: float, recall: float = RECALL) -> list[Items]:
@@ -234,28 +237,33 @@ def _stretches(rows: np.ndarray, item: np.ndarray, at: np.ndarray, bounds: np.nd
     return rows[begins], item[begins], starts[begins], ends[closes]
 
 
-def _met(words: np.ndarray, rows: np.ndarray, item: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-         items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """Windows in some stretches whose walks meet those of an item: the stretch of that item, and the window's start."""
+def _met(words: np.ndarray, item: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: Items
+         ) -> tuple[np.ndarray, np.ndarray]:
+    """Item-sized windows in some stretches whose walks meet those of the stretch's item: the stretch and the window's start."""
+    if not len(item):
+        return item, starts
     lengths, edits = items.lengths[item], items.edits[item]
-    last = np.maximum(ends - lengths + edits, starts) + 1
-    stretches, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for n in np.unique(lengths):
-        some = np.flatnonzero(lengths == n)
-        start, owner = _spread(starts[some], last[some])
-        windows, window = np.unique(start, return_inverse=True)
-        walks = items.walks[int(edits[some[0]])]
-        pairs = []
-        for repeat, shares in enumerate(walks.shares):
-            hashes, which = walks.tables[int(n), repeat]
-            keys = walk(words, windows, np.full(len(windows), n), repeat, shares)
-            hit, place = _spread(np.searchsorted(hashes, keys, "left"), np.searchsorted(hashes, keys, "right"))
-            pairs.append(np.unique(which[hit] * len(windows) + place))
-        # Only stretches that share enough runs with the very item can hold it.
-        found = np.isin(item[some][owner] * len(windows) + window, np.concatenate(pairs))
-        stretches.append(some[owner[found]])
-        places.append(start[found])
-    return np.concatenate(stretches), np.concatenate(places)
+    start, owner = _spread(starts, np.maximum(ends - lengths + edits, starts) + 1)
+    # Items of one length share their windows.
+    longest = int(items.lengths.max()) + 1
+    windows, window = np.unique(start * longest + lengths[owner], return_inverse=True)
+    place, length = windows // longest, windows % longest
+    allowed = np.zeros(longest, np.int64)
+    allowed[items.lengths] = items.edits
+    shares = np.concatenate([w.shares for w in items.walks.values()])
+    first, count = np.zeros((2, int(items.edits.max()) + 1), np.int64)
+    count[list(items.walks)] = [len(w.shares) for w in items.walks.values()]
+    first[list(items.walks)] = np.cumsum([0, *(len(w.shares) for w in items.walks.values())])[:-1]
+    pairs = [np.zeros(0, np.int64)]
+    for some in np.array_split(np.arange(len(windows)), 1 + len(windows) * int(count.max()) // MAX_CELLS):
+        repeat, of = _spread(np.zeros(len(some), np.int64), count[allowed[length[some]]])
+        of = some[of]
+        keys = walk(words, place[of], length[of], repeat, shares[first[allowed[length[of]]] + repeat])
+        hit, which = _spread(np.searchsorted(items.walk_hashes, keys, "left"), np.searchsorted(items.walk_hashes, keys, "right"))
+        pairs.append(np.unique(items.walk_item[hit] * len(windows) + of[which]))
+    # Only stretches that share enough runs with the very item can hold it.
+    found = np.isin(item[owner] * len(windows) + window, np.concatenate(pairs))
+    return owner[found], start[found]
 
 
 def _compare(words: np.ndarray, bounds: np.ndarray, items: Items, rows: np.ndarray, item: np.ndarray, starts: np.ndarray,
@@ -292,7 +300,7 @@ def find_passages(words: np.ndarray, bounds: np.ndarray, items: Items, search_re
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for hits in _hits(words, bounds, items):
         rows, item, starts, ends = _stretches(*hits, bounds, items)
-        which, place = _met(words, rows, item, starts, ends, items)
+        which, place = _met(words, item, starts, ends, items)
         edits = items.edits[item[which]]
         _compare(words, bounds, items, rows[which], item[which], np.maximum(place - edits, starts[which]),
                  np.minimum(place + items.lengths[item[which]] + edits, ends[which]), best)
@@ -306,14 +314,15 @@ def find_passages(words: np.ndarray, bounds: np.ndarray, items: Items, search_re
 def _search(block: list[Items], id_type: pa.DataType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (first, words, bounds), items in product(_hashes(batch.column(2)), block):
-                found = find_passages(words, bounds, items)
+            for first, words, bounds in _hashes(batch.column(2)):
+                found = [(row, items.ids[item], *passage) for items in block
+                         for row, item, *passage in find_passages(words, bounds, items)]
                 if found:
                     rows, which, starts, counts, distances = zip(*found)
                     at = pa.array([first + r for r in rows])
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(at), batch.column(1).take(at),
-                         pa.array([items.ids[i] for i in which], id_type), pa.array(starts, pa.int64()),
+                         pa.array(which, id_type), pa.array(starts, pa.int64()),
                          pa.array(counts, pa.int64()), pa.array(distances, pa.int64())],
                         ["doc_id", "text_hash", "item_id", "start_word", "n_words", "distance"])
 
