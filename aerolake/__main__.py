@@ -22,11 +22,12 @@ from aerolake.plans import (
     ingest,
     insights,
     loads,
+    monitors,
     refreshed,
 )
 from aerolake.streaming import jobs as streams
 
-MODULES = [ingest, loads, incremental, refreshed, enrich, history, insights, features, evaluation, forecast, streams]
+MODULES = [ingest, loads, incremental, refreshed, enrich, history, insights, monitors, features, evaluation, forecast, streams]
 
 
 def available_jobs() -> dict:
