@@ -12,9 +12,11 @@ API's rate limit allows; each task walks its requests page by page:
   429s, 5xx responses and transport errors back off ``min(cap, 2**attempt +
   U(0, 1))`` seconds; other 4xx responses are not retried;
 * after a success that leaves fewer than ``low_remaining`` requests in the
-  rate window, the task pauses 1 to 2 seconds.
+  rate window, the task pauses 1 to 2 seconds;
+* with a budget of requests a minute, each task takes an equal share of it, so
+  all tasks together never exceed the budget.
 
-Every attempt becomes one landed row (``request_id, key, page, attempt,
+Every attempt becomes one landed row (``request_id, key, params, page, attempt,
 fetched_at, status, error, body, wait_seconds``). Writing the result to the
 landing folder before parsing makes later actions re-read the pages instead of
 fetching again. The API key is read on the executor from an environment
@@ -35,9 +37,8 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-LANDED_SCHEMA = ("request_id bigint, key bigint, page int, attempt int, fetched_at timestamp, status int, "
+LANDED_SCHEMA = ("request_id bigint, key bigint, params string, page int, attempt int, fetched_at timestamp, status int, "
                  "error string, body string, wait_seconds double")
 
 
@@ -118,17 +119,18 @@ def _wait_after(resp: Response, attempt: int, policy: RetryPolicy, rng: random.R
 
 def fetch_request(request: dict, transport: Callable[[str, dict], Response], page_size: int, policy: RetryPolicy,
                   sleep: Callable[[float], None], rng: random.Random) -> list[dict]:
-    """Walk one request's pages; returns one landed row per attempt."""
+    """Walk one request's pages; returns one landed row per attempt. A request with ``paged`` false has one page."""
     rows = []
+    paged = request.get("paged", True)
     params = json.loads(request.get("params") or "{}")
     page = 1
     while True:
         succeeded = False
         wait = 0.0
         for attempt in range(1, policy.max_attempts + 1):
-            resp = transport(request["path"], {**params, "page": page, "limit": page_size})
-            rows.append({"request_id": request["request_id"], "key": request["key"], "page": page,
-                         "attempt": attempt, "fetched_at": dt.datetime.now(dt.timezone.utc),
+            resp = transport(request["path"], {**params, "page": page, "limit": page_size} if paged else params)
+            rows.append({"request_id": request["request_id"], "key": request["key"], "params": request.get("params"),
+                         "page": page, "attempt": attempt, "fetched_at": dt.datetime.now(dt.timezone.utc),
                          "status": resp.status, "error": resp.error, "body": resp.body, "wait_seconds": wait})
             if resp.status == 200:
                 succeeded = True
@@ -140,75 +142,62 @@ def fetch_request(request: dict, transport: Callable[[str, dict], Response], pag
             if wait is None or attempt == policy.max_attempts:
                 break
             sleep(wait)
-        if not succeeded or _n_results(rows[-1]["body"]) < page_size:
+        if not paged or not succeeded or _n_results(rows[-1]["body"]) < page_size:
             return rows
         page += 1
 
 
+class Pace:
+    """Keeps the requests of one task a number of seconds apart."""
+
+    def __init__(self, seconds: float, sleep: Callable[[float], None], clock: Callable[[], float] = time.monotonic):
+        self.seconds = seconds
+        self.sleep = sleep
+        self.clock = clock
+        self.free_at = clock()
+
+    def wait(self) -> None:
+        now = self.clock()
+        if self.free_at > now:
+            self.sleep(self.free_at - now)
+        self.free_at = max(self.free_at, now) + self.seconds
+
+    def hold(self, transport: Callable[[str, dict], Response]) -> Callable[[str, dict], Response]:
+        """The transport, with a wait before each of its requests."""
+        def paced(path: str, params: dict) -> Response:
+            self.wait()
+            return transport(path, params)
+        return paced
+
+
 def paged_scan(requests: DataFrame, transport_factory: Callable[[dict], Callable[[str, dict], Response]],
                page_size: int = 1000, policy: RetryPolicy | None = None, partitions: int | None = None,
-               sleep: Callable[[float], None] = time.sleep, seed: int = 0) -> DataFrame:
-    """Fetch every request of ``requests`` (``request_id, key, path, params`` JSON) on the executors.
+               sleep: Callable[[float], None] = time.sleep, seed: int = 0,
+               requests_per_minute: float | None = None) -> DataFrame:
+    """Fetch every request of ``requests`` (``request_id, key, path, params`` JSON, perhaps ``paged``) on the executors.
 
     ``transport_factory`` builds the transport for one request row inside the
     task (for HTTP it ignores the row), so nothing unpicklable is shipped.
+    ``requests_per_minute`` is the budget of the whole scan and needs ``partitions``.
+    A task holds the pages of one request at a time.
     """
+    if requests_per_minute and not partitions:
+        raise ValueError("a request budget can only be shared out among a known number of partitions")
     policy = policy or RetryPolicy()
-    cols = ["request_id", "key", "page", "attempt", "fetched_at", "status", "error", "body", "wait_seconds"]
+    seconds_apart = 60.0 * partitions / requests_per_minute if requests_per_minute else 0.0
+    cols = ["request_id", "key", "params", "page", "attempt", "fetched_at", "status", "error", "body", "wait_seconds"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pace = Pace(seconds_apart, sleep)
         for pdf in batches:
-            out: list[dict] = []
             for rec in pdf.to_dict("records"):
                 rng = random.Random(f"{seed}:{rec['request_id']}")
-                out.extend(fetch_request(rec, transport_factory(rec), page_size, policy, sleep, rng))
-            frame = pd.DataFrame(out, columns=cols)
-            frame["status"] = frame["status"].astype("Int32")
-            frame["page"] = frame["page"].astype("int32")
-            frame["attempt"] = frame["attempt"].astype("int32")
-            yield frame
+                rows = fetch_request(rec, pace.hold(transport_factory(rec)), page_size, policy, sleep, rng)
+                frame = pd.DataFrame(rows, columns=cols)
+                yield frame.astype({"status": "Int32", "page": "int32", "attempt": "int32"})
 
     if partitions:
         requests = requests.repartition(partitions, "request_id")
     # Ship this module's code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return requests.mapInPandas(run, LANDED_SCHEMA)
-
-
-class RecordedTransport:
-    """Serves one request's pages from recorded attempts ``{(page, attempt): (status, body)}``.
-
-    Used to re-run the fetcher over an archive of landed responses: an attempt
-    that was never recorded answers 404, which ends the request.
-    """
-
-    def __init__(self, recorded: dict):
-        self.recorded = recorded
-        self.calls: dict[int, int] = {}
-
-    def __call__(self, path: str, params: dict) -> Response:
-        page = int(params["page"])
-        self.calls[page] = self.calls.get(page, 0) + 1
-        status, body = self.recorded.get((page, self.calls[page]), (404, None))
-        return Response(status, body, {}, None if status == 200 else f"{status}")
-
-
-def replay_requests(pages: DataFrame) -> DataFrame:
-    """Request table of landed measurement pages, each carrying its recorded attempts."""
-    attempts = F.sort_array(F.collect_list(F.struct("page", "attempt", "page_id", "status", "body")))
-    return (pages.groupBy("request_id")
-            .agg(F.first("sensor_key").alias("key"), F.first("date_from").alias("date_from"),
-                 F.first("date_to").alias("date_to"), attempts.alias("recorded"))
-            .select("request_id", "key",
-                    F.concat(F.lit("sensors/"), F.col("key").cast("string"), F.lit("/measurements")).alias("path"),
-                    F.to_json(F.struct(F.col("date_from").alias("date_from"),
-                                       F.col("date_to").alias("date_to"))).alias("params"),
-                    F.to_json("recorded").alias("recorded")))
-
-
-def recorded_transport(row: dict) -> RecordedTransport:
-    """Transport factory for :func:`replay_requests` rows (duplicate landings keep the first copy)."""
-    recorded: dict = {}
-    for r in json.loads(row["recorded"]):
-        recorded.setdefault((r["page"], r["attempt"]), (r["status"], r.get("body")))
-    return RecordedTransport(recorded)

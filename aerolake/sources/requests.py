@@ -59,25 +59,31 @@ def load_requests(location_ids: DataFrame, locations: DataFrame, sensors: DataFr
     them, and measurements for every known sensor. Only measurements are paged
     and dated.
     """
+    return single_requests("locations", location_ids).unionByName(
+        single_requests("sensors", discover_sensors(locations))).unionByName(paged_requests(sensors, as_of))
+
+
+def single_requests(stage: str, ids: DataFrame) -> DataFrame:
+    """One request for each distinct id, the first column of `ids`, of the stage 'locations' or 'sensors'."""
     no_number, no_date = F.lit(None).cast("int"), F.lit(None).cast("date")
+    key = F.col(ids.columns[0]).cast("bigint")
+    return ids.select(F.lit(stage).alias("stage"), key.alias("id")).where(F.col("id").isNotNull()).distinct().select(
+        "stage", "id", F.concat(F.lit(f"{stage}/"), F.col("id").cast("string")).alias("path"),
+        no_number.alias("page"), no_number.alias("page_limit"), no_date.alias("date_from"), no_date.alias("date_to"))
 
-    def plain(stage: str, ids: DataFrame) -> DataFrame:
-        key = F.col(ids.columns[0]).cast("bigint")
-        return ids.select(F.lit(stage).alias("stage"), key.alias("id")).where(F.col("id").isNotNull()).distinct().select(
-            "stage", "id", F.concat(F.lit(f"{stage}/"), F.col("id").cast("string")).alias("path"),
-            no_number.alias("page"), no_number.alias("page_limit"), no_date.alias("date_from"), no_date.alias("date_to"))
 
-    dated = measurement_requests(sensors, as_of).select(
+def paged_requests(sensors: DataFrame, as_of=None) -> DataFrame:
+    """The requests of the stage 'measurements': one for each known sensor."""
+    return measurement_requests(sensors, as_of).select(
         F.lit("measurements").alias("stage"), F.col("sensor_id").alias("id"),
         F.concat(F.lit("sensors/"), F.col("sensor_id").cast("string"), F.lit("/measurements")).alias("path"),
         F.lit(1).alias("page"), F.lit(PAGE_SIZE).alias("page_limit"), "date_from", "date_to")
-    return plain("locations", location_ids).unionByName(plain("sensors", discover_sensors(locations))).unionByName(dated)
 
 
 def for_fetcher(load: DataFrame) -> DataFrame:
     """Requests of `load_requests` in the form that the paged fetcher takes; it counts the pages itself."""
     return load.select(F.xxhash64("path", "date_from", "date_to").alias("request_id"), F.col("id").alias("key"), "path",
-                       F.to_json(F.struct("date_from", "date_to")).alias("params"))
+                       F.to_json(F.struct("date_from", "date_to")).alias("params"), F.col("page").isNotNull().alias("paged"))
 
 
 def load_range(measurements: DataFrame, as_of=None, date_from=None, date_to=None) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import random
 
+import pytest
+
 from aerolake.plans import ingest
-from aerolake.sources.fetch import Response, RetryPolicy, fetch_request, paged_scan
+from aerolake.sources.fetch import Pace, Response, RetryPolicy, fetch_request, paged_scan
+from aerolake.sources.pages import fetch_log
 
 
 def _page(n: int) -> str:
@@ -70,7 +74,39 @@ def test_scan_runs_on_executors(spark):
     assert landed.where("page = 2").count() == 6
 
 
-def test_replay_of_landed_pages(spark, sf0001):
-    out = ingest.fetch_api_pages(spark, sf0001)
-    assert out.count() > 0
-    assert out.where("status = 200").count() > 0
+def test_tasks_keep_to_their_share_of_the_budget():
+    now, waits = [0.0], []
+
+    def sleep(seconds):
+        waits.append(seconds)
+        now[0] += seconds
+
+    pace = Pace(2.0, sleep, lambda: now[0])
+    api = pace.hold(lambda path, params: now[0])
+    assert [api("x", {}), api("x", {})] == [0.0, 2.0]
+    now[0] = 9.0
+    assert [api("x", {}), api("x", {})] == [9.0, 11.0] and waits == [2.0, 2.0]
+
+
+def test_budget_needs_a_number_of_partitions(spark):
+    with pytest.raises(ValueError):
+        paged_scan(spark.range(1), lambda row: None, requests_per_minute=60)
+
+
+def test_log_tells_what_came_of_each_attempt(spark):
+    full, short = _page(1000), _page(2)
+    rows = [(1, 1, 1, 1, 0, 429, None), (2, 1, 1, 2, 5, 200, full), (3, 1, 1, 2, 6, 200, full), (4, 1, 2, 1, 9, 200, short),
+            (5, 2, 1, 1, 0, 502, None), (6, 2, 1, 2, 3, 502, None)]
+    pages = spark.createDataFrame(
+        [(i, r, 7, p, a, dt.datetime(2024, 1, 1, 0, 0, s), status, None, body) for i, r, p, a, s, status, body in rows],
+        "page_id bigint, request_id bigint, sensor_key bigint, page int, attempt int, fetched_at timestamp, status int, "
+        "error string, body string")
+    log = {r.page_id: (r.outcome, r.ends_request, r.waited_seconds) for r in fetch_log(pages).collect()}
+    assert log == {1: ("retried", False, None), 2: ("accepted", False, 5.0), 3: ("unused", False, 1.0),
+                   4: ("accepted", True, None), 5: ("retried", False, None), 6: ("given up", True, 3.0)}
+
+
+def test_log_has_every_landed_attempt(spark, sf0001):
+    log = ingest.fetch_log(spark, sf0001)
+    assert log.count() == spark.read.parquet(f"{sf0001}/measurement_pages.parquet").count()
+    assert log.where("outcome = 'accepted'").count() == ingest.accepted_pages(spark, sf0001).count()
