@@ -93,6 +93,12 @@ def _difference(a: str, b: str) -> Column:
     return F.coalesce(exact.cast("double"), F.col(a) - F.col(b))
 
 
+def _correlation(a: str, b: str) -> Column:
+    """Pearson's correlation; null where either side is constant. `corr` itself fails on a constant in ANSI mode."""
+    constant = (F.min(a) == F.max(a)) | (F.min(b) == F.max(b))
+    return F.when(~constant, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+
+
 def check_against_monitors(silver: DataFrame, locations: DataFrame) -> DataFrame:
     """Bias, mean absolute error and correlation of hourly means against the nearest monitor, over shared hours.
 
@@ -106,9 +112,8 @@ def check_against_monitors(silver: DataFrame, locations: DataFrame) -> DataFrame
     shared = hourly.join(pairs, SERIES).join(theirs, ["monitor_id", "parameter", "unit", "hour"]).withColumn(
         "gap", _difference("mean", "monitor_mean"))
     sums = {"bias": exact_sums(F.col("gap")), "mae": exact_sums(F.abs("gap"))}
-    constant = (F.min("mean") == F.max("mean")) | (F.min("monitor_mean") == F.max("monitor_mean"))
     out = shared.groupBy(*SERIES, "monitor_id", "distance_km").agg(
-        F.count("*").alias("n_hours"), F.when(~constant, F.corr("mean", "monitor_mean")).alias("correlation"),
+        F.count("*").alias("n_hours"), _correlation("mean", "monitor_mean").alias("correlation"),
         *[total.alias(f"{figure}_{name}") for figure, totals in sums.items() for name, total in totals.items()])
     for figure, totals in sums.items():
         named = out.withColumnsRenamed({f"{figure}_{name}": name for name in totals})

@@ -57,6 +57,15 @@ def test_figures_and_left_out_rows(spark):
     assert math.isclose(row.correlation, 1.0)
 
 
+def test_constant_readings_have_no_correlation(spark):
+    at = [START + dt.timedelta(hours=h) for h in range(3)]
+    rows = [(i, "o3", "ppm", t, 2.0 if i == 1 else float(h)) for i in (1, 2, 3) for h, t in enumerate(at)]
+    locations = spark.createDataFrame([(1, False, (1.0, 1.0)), (2, True, (1.0, 2.0)), (3, False, (1.0, 3.0))], LOCATIONS)
+    found = monitors.check_against_monitors(spark.createDataFrame(rows, READINGS), locations).collect()
+    correlations = {r.location_id: r.correlation for r in found}
+    assert correlations[1] is None and math.isclose(correlations[3], 1.0)
+
+
 def test_no_readings_give_no_rows(spark):
     locations = spark.createDataFrame([], LOCATIONS)
     assert monitors.check_against_monitors(spark.createDataFrame([], READINGS), locations).isEmpty()
