@@ -69,7 +69,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats:
     source hashes doc_id and text, so reruns agree; equal rows are
     interchangeable. A null source comes last.
     """
-    return _plan(docs, weights, max_repeats, slopes).drop("order_key")
+    return _plan(docs, weights, max_repeats, slopes).drop("order_key", "start")
 
 
 def _order_key() -> Column:
@@ -79,7 +79,7 @@ def _order_key() -> Column:
 
 def _plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS,
           slopes: tuple[float, ...] = SLOPES) -> DataFrame:
-    """The plan of `plan_mix`, with each row's `order_key`."""
+    """The plan of `plan_mix`, with each row's `order_key` and its `start` among the words of its source."""
     text = text_or_empty()
     sizes = settle(docs.select(
         "doc_id", "source", F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"),
@@ -111,7 +111,39 @@ def _plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: fl
         lambda k: _position((F.col("_start") + k * F.col("source_size")) / F.col("target"), F.col("slope")))
     return placed.withColumn("copies", copies).select(
         "doc_id", "source", "size", "source_size", "target", "copies",
-        (F.col("size") * F.col("copies")).alias("taken"), positions.alias("positions"), F.col("_order").alias("order_key"))
+        (F.col("size") * F.col("copies")).alias("taken"), positions.alias("positions"), F.col("_order").alias("order_key"),
+        F.col("_start").alias("start"))
+
+
+def _in_training_order(copies: DataFrame) -> DataFrame:
+    """Range sort of copies by position; those without one come last."""
+    order = F.col("position").asc_nulls_last(), F.col("order_key").asc()
+    return copies.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def mix_in_order(docs: DataFrame, **options) -> DataFrame:
+    """The plan of `plan_mix`, carried out: `copies`, `taken` and `places` are read off the training order.
+
+    All copies are sorted by position and numbered from 0 on. `places` lists the numbers of a document's copies.
+    """
+    planned = _plan(docs, **options)
+    row = ["doc_id", "source", "size", "source_size", "target", "order_key", "start"]
+    # An id holds its partition above the lowest 33 bits, and below them the row's number there.
+    numbered = settle(_in_training_order(planned.select(*row, F.explode_outer("positions").alias("position"))).withColumn(
+        "_id", F.monotonically_increasing_id()), "training-order")
+    part = F.shiftright("_id", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = numbered.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.when(F.col("position").isNotNull(), F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+    found = numbered.withColumn("_part", part).join(F.broadcast(parts), "_part").withColumn("place", place).groupBy(*row).agg(
+        F.count("place").cast("int").alias("copies"), F.sort_array(F.collect_list("position")).alias("positions"),
+        F.sort_array(F.collect_list("place")).alias("places"), F.count("*").alias("_rows"))
+    # Only equal rows without words share a start.
+    alike = F.when(F.col("copies") > 0, F.lit(1)).otherwise(F.col("_rows"))
+    return found.withColumn("_alike", F.explode(F.sequence(F.lit(1), alike))).select(
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"),
+        "positions", "places")
 
 
 def curriculum(docs: DataFrame, **options) -> DataFrame:
@@ -126,10 +158,9 @@ def curriculum(docs: DataFrame, **options) -> DataFrame:
     same = [rows[c].eqNullSafe(plan[c]) for c in ("doc_id", "source")]
     copies = rows.join(plan, [rows["order_key"] == plan["order_key"], *same]).select(
         "document", rows["order_key"], F.explode("positions").alias("position"))
-    order = "position", "order_key"
-    return copies.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*")
+    return _in_training_order(copies).select("document.*")
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of a data folder's documents."""
-    return plan_mix(table(spark, data_dir, "documents"))
+    """The mix of a data folder's documents, with each one's places in the training order."""
+    return mix_in_order(table(spark, data_dir, "documents"))

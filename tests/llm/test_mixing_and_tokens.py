@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aerolake.llm.source_mixing import curriculum, plan_mix
+from aerolake.llm.source_mixing import curriculum, mix_in_order, plan_mix, source_mixing
 from aerolake.llm.token_shards import TOKENIZER_FILE, WordEncoder, read_tokens, write_tokens
 from tests.llm.conftest import sentence
 
@@ -35,6 +35,18 @@ def test_mix_of_odd_rows(docs, texts, no_docs):
     assert plan_mix(no_docs).count() == 0 and curriculum(no_docs).count() == 0
 
 
+def test_mix_is_read_off_the_training_order(spark, docs, no_docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = source_mixing(spark, str(tmp_path))
+    found = mixed.collect()
+    assert sorted(map(repr, mixed.drop("places").collect())) == sorted(map(repr, plan_mix(docs).collect()))
+    assert all(len(r.places) == r.copies for r in found)
+    ordered = sorted((place, position) for r in found for place, position in zip(r.places, r.positions))
+    assert [place for place, _ in ordered] == list(range(sum(r.copies for r in found)))
+    assert [position for _, position in ordered] == sorted(position for _, position in ordered)
+    assert mix_in_order(no_docs).count() == 0
+
+
 def test_training_order_without_ids_and_with_clashing_names(spark):
     # Two sources without any ids, told apart by an extra column that has the name of a helper's column.
     rows = [(None, sentence(i, 30), "ab"[i % 2], i) for i in range(60)]
