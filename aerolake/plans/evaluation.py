@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import evaluation
 from aerolake.operators.features import MODEL_FEATURES
-from aerolake.plans.features import TRAINING_SET_SQL, training_set
+from aerolake.plans.features import TRAINING_SET_SQL, split_training_set
 
 
 def split_frame(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:
     """The persisted training set with each row's position and split."""
-    return evaluation.temporal_split(training_set(spark, landing_dir, warehouse))
+    return split_training_set(spark, landing_dir, warehouse)
 
 
 def temporal_split(spark: SparkSession, landing_dir: str, warehouse: str | None = None) -> DataFrame:

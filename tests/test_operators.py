@@ -199,6 +199,21 @@ def test_split_positions_by_day_equal_one_window(spark):
     assert by_day.exceptAll(whole).count() == 0 and by_day.count() == whole.count()
 
 
+def test_split_needs_no_shuffle_of_its_own_and_orders_ties(spark):
+    # Every reading comes twice, so each pair of rows is told apart by its features alone.
+    values = [float((i // 2 * 13) % 29 + 1) for i in range(600)]
+    silver = silver_rows(spark, values).withColumn("datetime_utc", F.date_trunc("day", "datetime_utc"))
+    training = features.training_set(silver, block_rows=None)
+    split = evaluation.temporal_split(training, longest=600)
+    assert split._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    stored = training.localCheckpoint()
+    columns = ["datetime_utc", "sensor_id", "value", *[c for c in features.MODEL_FEATURES if c != "value"], features.TARGET]
+    expected = sorted(tuple(r[c] for c in columns) for r in stored.collect())
+    found = evaluation.temporal_split(stored, longest=600).orderBy("position").collect()
+    assert [tuple(r[c] for c in columns) for r in found] == expected
+    assert [r.position for r in found] == list(range(1, len(expected) + 1))
+
+
 def test_full_horizon_and_gap_rows(spark):
     values = [1 + (i % 7) for i in range(300)]
     silver = silver_rows(spark, values)
