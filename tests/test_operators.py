@@ -39,6 +39,14 @@ def test_latest_readings_ties(spark):
     assert got == {(1, "o3"): (2, 9.0), (1, None): (2, 4.0)}
 
 
+def test_latest_readings_compare_only_the_newest_in_full(spark):
+    latest = summary.latest_readings(silver_rows(spark, range(100)))
+    assert latest.first().value == 99.0
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    # Plan trees list the last step first: readings are thinned out before the aggregate that has to sort them.
+    assert plan.rindex("SortAggregate") < plan.index("BroadcastHashJoin")
+
+
 def test_daily_summary_nan_and_coordinates(spark):
     rows = [(T0, dt.datetime(2024, 12, 1, 1), 10.0, "u", "o3", 1, "A", "c", "IT", 1.0, 1.0, "z", 2, "s", "d", 1.0),
             (T0 - dt.timedelta(hours=1), dt.datetime(2024, 12, 1, 0), 20.0, "u", "o3", 1, "A", "c", "IT", 2.0, 2.0,
