@@ -199,6 +199,30 @@ def test_block_windows_on_a_long_made_up_series(spark):
     assert blocked.exceptAll(whole).count() == 0 and blocked.count() == 2000
 
 
+def test_readings_of_long_series_are_shuffled_once(spark):
+    table = features.feature_table(silver_rows(spark, [float(i % 31 + 1) for i in range(600)]), block_rows=180)
+    # Two exchanges count the days, one brings the readings to their blocks.
+    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
+def test_blocks_of_a_long_series_split_like_one_window(spark):
+    # Made-up readings: one series of uneven days, with every 50th reading repeated, and one that is short.
+    values = [((i * 13) % 29) + 1.0 for i in range(900)]
+    long = silver_rows(spark, values).where("dayofyear(datetime_utc) % 5 > 0 OR hour(datetime_utc) = 3")
+    long = long.union(long.where("value = 7"))
+    silver = long.union(silver_rows(spark, values[:200], location_id=2, parameter="no2")).withColumn(
+        "parameter", F.when(F.col("parameter") == "o3", F.col("parameter")))
+    blocked = features.training_set(silver, block_rows=180, keep_blocks=True)
+    assert blocked.select("location_id", "_block").distinct().count() > 3
+    numbered = evaluation.numbered_rows(blocked, [*features.SERIES_KEYS, "_block"])
+    # Two exchanges count the days, one brings the readings to their blocks; numbering needs none.
+    assert numbered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    split = evaluation.split_blocks(numbered)
+    whole = evaluation.temporal_split(features.training_set(silver, block_rows=None))
+    assert split.count() == whole.count() > 600
+    assert split.select(whole.columns).exceptAll(whole).count() == 0
+
+
 def test_split_positions_by_day_equal_one_window(spark):
     values = [((i * 13) % 29) + 1.0 for i in range(900)]
     training = features.training_set(silver_rows(spark, values))
