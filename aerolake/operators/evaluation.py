@@ -28,11 +28,13 @@ TIE_BREAK = [c for c in MODEL_FEATURES + [TARGET] if c != "value"]
 def numbered_rows(training: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Position 1..n of each row within its keys, in series order; ties go by their features and target."""
     w = series_window(keys)
-    numbered = training.withColumn("_number", F.row_number().over(w))
-    numbered = numbered.withColumn("_row", F.struct(*TIE_BREAK, "_number"))
-    tied = numbered.select("*", F.rank().over(w).alias("_rank"), F.collect_list("_row").over(
-        w.rangeBetween(Window.currentRow, Window.currentRow)).alias("_tied"))
-    before = F.when(F.size("_tied") > 1, F.size(F.filter("_tied", lambda other: other < F.col("_row")))).otherwise(0)
+    equal = w.rangeBetween(Window.currentRow, Window.currentRow)
+    numbered = training.select("*", F.row_number().over(w).alias("_number"), F.rank().over(w).alias("_rank"),
+                               F.count(F.lit(1)).over(equal).alias("_equal"))
+    # Few rows are tied, and only those are gathered and compared.
+    numbered = numbered.withColumn("_row", F.when(F.col("_equal") > 1, F.struct(*TIE_BREAK, "_number")))
+    tied = numbered.select("*", F.collect_list("_row").over(equal).alias("_tied"))
+    before = F.size(F.filter("_tied", lambda other: other < F.col("_row")))
     return tied.withColumn("position", (F.col("_rank") + before).cast("int")).select(*training.columns, "position")
 
 
@@ -67,7 +69,9 @@ def temporal_split(training: DataFrame, keys=SERIES_KEYS, block_rows: int = DEFA
     """
     if (longest_series(training, list(keys)) if longest is None else longest) <= block_rows:
         # The features come in series order, so only ties are left to order: no further shuffle or sort.
-        with_pos = numbered_rows(training, keys).withColumn("series_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        whole = series_window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        counted = training.withColumn("series_rows", F.count(F.lit(1)).over(whole))
+        with_pos = numbered_rows(counted, keys).select(*training.columns, "position", "series_rows")
     else:
         positioned = series_positions(training, list(keys), series_order() + [F.col(c).asc() for c in TIE_BREAK])
         with_pos = (positioned.withColumn("position", F.col(POS).cast("int"))

@@ -279,6 +279,17 @@ def test_feature_window_needs_one_shuffle(spark, sf0001):
     assert plan.count("Window [") == 1
 
 
+def test_split_passes_over_the_features_twice(spark, sf0001):
+    from aerolake.operators.evaluation import temporal_split
+    from aerolake.plans.common import silver_readings
+
+    split = temporal_split(features.training_set(silver_readings(spark, sf0001)), longest=1)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    # One window makes the features, one counts and numbers the rows, one compares those that are tied.
+    assert plan.count("Window [") == 3
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_hot_keys_join_apart_with_the_same_result(spark, sf0001):
     from aerolake.operators.enrich import enrich_measurements, sensor_metadata
     from aerolake.plans.common import landing
