@@ -26,6 +26,18 @@ def silver_rows(spark, values, location_id=1, parameter="o3", sensor_id=10, name
     return spark.createDataFrame(rows, SILVER_DDL)
 
 
+def test_daily_summary_sorts_no_readings(spark, sf0001):
+    from aerolake.plans.common import silver_readings
+
+    silver = silver_readings(spark, sf0001)
+    by_sensor = summary.sensor_days(silver)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in by_sensor and "SortAggregate" not in by_sensor
+    whole = summary.daily_summary(silver)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("HashAggregate") == 2
+    at_once = summary.finish_daily(summary.daily_partials(silver))
+    assert whole.count() == at_once.count() and whole.exceptAll(at_once).isEmpty()
+
+
 def test_latest_readings_ties(spark):
     t = T0
     rows = [(t, None, 5.0, "u", "o3", 1, "A", None, None, None, None, None, 3, None, None, None),
